@@ -1,0 +1,57 @@
+"""Versioned state folders for ``foreachBatch`` jobs.
+
+Parquet cannot be updated in place, and a path cannot be overwritten while it
+is being read. Each micro-batch therefore writes its new state into a folder
+named by its batch id (``<base>/<kind>/v=<batch id>``) and then drops a commit
+marker (``<base>/_commits/v=<batch id>``). The next batch reads the newest
+committed version below its own id. A replayed batch recomputes from the same
+previous version and overwrites its own folders, so replays are idempotent.
+
+Only versions written by this process are removed, and never the two newest.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from snapwright.sources import storage
+
+
+class VersionedState:
+    def __init__(self, spark: SparkSession, base: str, kinds: dict[str, T.StructType]):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.kinds = kinds
+        self._written: list[int] = []
+
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.base}/{kind}/v={version}"
+
+    def committed(self) -> list[int]:
+        names = storage.child_names(self.spark, f"{self.base}/_commits")
+        return sorted(int(n[2:]) for n in names if n.startswith("v="))
+
+    def previous(self, batch_id: int) -> int | None:
+        older = [v for v in self.committed() if v < batch_id]
+        return older[-1] if older else None
+
+    def read(self, kind: str, version: int | None) -> DataFrame:
+        schema = self.kinds[kind]
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path(kind, version))
+
+    def write(self, kind: str, df: DataFrame, version: int) -> DataFrame:
+        path = self._path(kind, version)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(self.kinds[kind]).parquet(path)
+
+    def commit(self, version: int) -> None:
+        storage.touch(self.spark, f"{self.base}/_commits/v={version}")
+        self._written.append(version)
+        keep = set(self.committed()[-2:])
+        for old in [v for v in self._written if v not in keep]:
+            for kind in self.kinds:
+                storage.delete(self.spark, self._path(kind, old))
+            self._written.remove(old)
