@@ -83,3 +83,35 @@ def snapshot_rank(version: str = "version", columns: list[str] | None = None) ->
 def line_value(price: Column, quantity: Column) -> Column:
     """price * quantity, a null factor contributing 0."""
     return F.coalesce(price * quantity.cast("double"), F.lit(0.0))
+
+
+# ---------------------------------------------------------------------------
+# The same rules as SQL text for DuckDB, used by the reference SQL that tests
+# compare the Spark queries with.
+
+
+def duckdb_instant(column: str) -> str:
+    """DuckDB expression for :func:`parse_instant` of ``column`` (null when invalid)."""
+    return (
+        f"(CASE WHEN regexp_full_match({column}, "
+        r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z') "
+        f"THEN try_strptime(substr({column}, 1, 19), '%Y-%m-%dT%H:%M:%S') + to_microseconds(CAST(rpad(coalesce("
+        f"nullif(regexp_extract({column}, " r"'\.([0-9]+)Z'" ", 1), ''), '0'), 6, '0') AS BIGINT)) END)"
+    )
+
+
+def duckdb_status(column: str) -> str:
+    """DuckDB expression for :func:`normalize_status`."""
+    return f"upper(trim({column}))"
+
+
+# Today's UTC date in DuckDB, the default processing date.
+DUCKDB_TODAY = "CAST(timezone('UTC', current_timestamp) AS DATE)"
+
+
+def duckdb_canonical(fields: str) -> str:
+    """DuckDB text of :func:`canonical_text`: compact JSON with null fields left out."""
+    return (
+        f"regexp_replace(regexp_replace(to_json(struct_pack({fields})), "
+        "'\"[A-Za-z_]+\":null,?', '', 'g'), ',([}\\]])', '\\1', 'g')"
+    )

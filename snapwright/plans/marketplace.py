@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwright.functions import list_size, parse_instant, snapshot_rank
+from snapwright.functions.columns import DUCKDB_TODAY, duckdb_canonical, duckdb_instant
 from snapwright.operators import (
     explode_with_position,
     flatten_items,
@@ -259,3 +260,93 @@ def stamped_orders(spark: SparkSession, folder: str, date: dt.date | str | None
 def current_shipped_items(spark: SparkSession, folder: str) -> DataFrame:
     """Current shipments flattened to one row per shipped item, for delivery reporting."""
     return flatten_shipped_items(winners(snapshot_log(spark, folder)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views).
+
+_V = duckdb_instant("updated_at")
+_ITEM_SQL = ", ".join(f"i.{c} AS {c}" for c in ITEM_COLUMNS)
+_HEADER_SQL = "order_id, customer_id, ordered_at, payment_status, order_status, updated_at"
+
+# Winning snapshot per order, with the same ranking as the Spark queries.
+WINNERS_CTE_SQL = f"""
+candidates AS (
+  SELECT order_id, customer_id, ordered_at, updated_at, payment_status, order_status, items, shipments,
+         {_V} AS version,
+         coalesce(len(shipments), 0) AS n_ship,
+         {duckdb_canonical("order_id, customer_id, ordered_at, updated_at, payment_status, order_status, items, shipments")} AS canon
+  FROM order_snapshots WHERE order_id IS NOT NULL),
+winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY version DESC NULLS LAST, n_ship DESC, canon DESC) AS rn
+    FROM candidates) WHERE rn = 1),
+products AS (
+  SELECT DISTINCT order_id, {_ITEM_SQL}
+  FROM (SELECT order_id, unnest(items) AS i FROM order_snapshots WHERE order_id IS NOT NULL))"""
+
+ORDERS_TABLE_SQL = f"WITH {WINNERS_CTE_SQL} SELECT {_HEADER_SQL} FROM winners"
+SHIPMENTS_TABLE_SQL = f"WITH {WINNERS_CTE_SQL} SELECT order_id, shipments, updated_at FROM winners"
+PRODUCTS_TABLE_SQL = f"WITH {WINNERS_CTE_SQL} SELECT * FROM products"
+SELLERS_TABLE_SQL = (
+    "SELECT DISTINCT i.seller_id AS seller_id, i.seller_name AS seller_name, i.seller_sku AS seller_sku, i.sku AS sku "
+    "FROM (SELECT unnest(items) AS i FROM order_snapshots WHERE order_id IS NOT NULL)"
+)
+_TRUSTED_SELECT = (
+    "w.order_id, w.customer_id, w.ordered_at, p.item_name, p.offer_id, p.list_price, p.price, p.offer_discount, "
+    "p.quantity, p.seller_sku, p.seller_id, p.seller_name, p.sku, w.shipments, w.payment_status, w.order_status, "
+    f"w.updated_at, {DUCKDB_TODAY} AS processing_date"
+)
+TRUSTED_TABLE_SQL = (
+    f"WITH {WINNERS_CTE_SQL} SELECT {_TRUSTED_SELECT} FROM products p JOIN winners w ON p.order_id = w.order_id "
+    "WHERE p.seller_id IS NOT NULL"
+)
+_CURRENT_LINES = f"""current_lines AS (
+  SELECT DISTINCT order_id, {_ITEM_SQL} FROM (SELECT order_id, unnest(items) AS i FROM winners))"""
+PRODUCTS_CURRENT_SQL = f"WITH {WINNERS_CTE_SQL}, {_CURRENT_LINES} SELECT * FROM current_lines"
+TRUSTED_CURRENT_SQL = (
+    f"WITH {WINNERS_CTE_SQL}, {_CURRENT_LINES} SELECT {_TRUSTED_SELECT} FROM current_lines p "
+    "JOIN winners w ON p.order_id = w.order_id WHERE p.seller_id IS NOT NULL"
+)
+LATEST_PER_ORDER_SQL = (
+    f"WITH {WINNERS_CTE_SQL} SELECT w.order_id, w.updated_at, w.version, c.n AS candidates FROM winners w "
+    "JOIN (SELECT order_id, count(*) AS n FROM order_snapshots WHERE order_id IS NOT NULL GROUP BY 1) c "
+    "ON c.order_id = w.order_id"
+)
+LATEST_SHIPMENTS_SQL = (
+    f"WITH {WINNERS_CTE_SQL} SELECT order_id, shipments, CAST(coalesce(len(shipments), 0) AS INTEGER) AS shipment_count "
+    "FROM winners"
+)
+VERSION_ORDER_SQL = (
+    f"SELECT updated_at, {_V} AS version, {_V} IS NOT NULL AS valid "
+    "FROM (SELECT DISTINCT updated_at FROM order_snapshots WHERE updated_at IS NOT NULL)"
+)
+PROJECT_HEADERS_SQL = f"SELECT {_HEADER_SQL} FROM order_snapshots"
+PROJECT_SHIPMENTS_SQL = "SELECT order_id, shipments, updated_at FROM order_snapshots"
+EXPLODE_ITEMS_SQL = (
+    "SELECT order_id, updated_at, CAST(item_pos AS INTEGER) AS item_pos, i.sku AS sku, i.quantity AS quantity "
+    "FROM (SELECT order_id, updated_at, unnest(items) AS i, generate_subscripts(items, 1) AS item_pos FROM order_snapshots)"
+)
+FLATTEN_ITEMS_SQL = f"SELECT order_id, {_ITEM_SQL} FROM (SELECT order_id, unnest(items) AS i FROM order_snapshots)"
+FLATTEN_SELLERS_SQL = (
+    "SELECT i.seller_id AS seller_id, i.seller_name AS seller_name, i.seller_sku AS seller_sku, i.sku AS sku "
+    "FROM (SELECT unnest(items) AS i FROM order_snapshots)"
+)
+DISTINCT_SHIPMENT_ROWS_SQL = "SELECT DISTINCT order_id, shipments, updated_at FROM order_snapshots"
+LINES_WITH_SELLERS_SQL = f"WITH {WINNERS_CTE_SQL} SELECT * FROM products WHERE seller_id IS NOT NULL"
+LINES_WITH_ORDERS_SQL = (
+    f"WITH {WINNERS_CTE_SQL} SELECT p.*, w.customer_id, w.ordered_at, w.payment_status, w.order_status, w.updated_at "
+    "FROM products p JOIN winners w ON p.order_id = w.order_id"
+)
+LINES_WITH_SHIPMENTS_SQL = (
+    f"WITH {WINNERS_CTE_SQL} SELECT p.*, w.shipments FROM products p JOIN winners w ON p.order_id = w.order_id"
+)
+STAMPED_ORDERS_SQL = f"WITH {WINNERS_CTE_SQL} SELECT {_HEADER_SQL}, {DUCKDB_TODAY} AS processing_date FROM winners"
+CURRENT_SHIPPED_ITEMS_SQL = f"""WITH {WINNERS_CTE_SQL},
+s AS (SELECT order_id, unnest(shipments) AS sh, generate_subscripts(shipments, 1) AS shipment_no FROM winners),
+t AS (SELECT order_id, shipment_no, sh, unnest(sh.items) AS it, generate_subscripts(sh.items, 1) AS item_no FROM s)
+SELECT order_id, CAST(shipment_no AS INTEGER) AS shipment_no, CAST(item_no AS INTEGER) AS item_no,
+       sh.delivery_type AS delivery_type, sh.seller_id AS seller_id, sh.receipt_at AS receipt_at,
+       sh.shipment_status AS shipment_status, it.sku AS sku, it.seller_sku AS seller_sku,
+       it.quantity AS quantity, it.item_status AS item_status
+FROM t"""

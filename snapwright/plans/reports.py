@@ -20,8 +20,8 @@ from snapwright.functions import (
     parse_instant,
     utc_date,
 )
-from snapwright.operators import flatten_items
-from snapwright.plans.marketplace import winners
+from snapwright.functions.columns import duckdb_instant, duckdb_status
+from snapwright.plans.marketplace import WINNERS_CTE_SQL, winners
 from snapwright.sources.schema import SNAPSHOT_COLUMNS
 from snapwright.sources.tables import snapshot_log
 
@@ -228,9 +228,8 @@ def order_status_intervals(spark: SparkSession, folder: str) -> DataFrame:
         F.lag("status").over(w).alias("prev"),
     )
     starts = marked.where((F.col("n") == 1) | ~F.col("prev").eqNullSafe(F.col("status")))
-    w2 = Window.partitionBy("order_id").orderBy("version")
     return starts.select(
-        "order_id", "status", F.col("version").alias("valid_from"), F.lead("version").over(w2).alias("valid_to")
+        "order_id", "status", F.col("version").alias("valid_from"), F.lead("version").over(w).alias("valid_to")
     )
 
 
@@ -416,3 +415,152 @@ def price_quantiles_by_sku(spark: SparkSession, folder: str, accuracy: int = 100
         F.percentile_approx("price", [0.5, 0.9], accuracy).alias("q"),
     )
     return q.select("sku", "entries", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views).
+
+_V = duckdb_instant("updated_at")
+_O = duckdb_instant("ordered_at")
+_CANCELLED = f"coalesce({duckdb_status('order_status')} = 'CANCELED', false)"
+_CONTENT = "struct_pack(customer_id, ordered_at, updated_at, payment_status, order_status, items, shipments)"
+_HISTORY = f"""history AS (
+  SELECT DISTINCT order_id, {_V} AS version, {duckdb_status('order_status')} AS status
+  FROM order_snapshots WHERE order_id IS NOT NULL AND {_V} IS NOT NULL)"""
+_HISTORY_WINDOW = "WINDOW w AS (PARTITION BY order_id ORDER BY version, status NULLS FIRST)"
+
+ORDER_STATUS_COUNTS_SQL = f"""WITH {WINNERS_CTE_SQL}
+SELECT {duckdb_status('order_status')} AS order_status, {duckdb_status('payment_status')} AS payment_status, count(*) AS orders
+FROM winners GROUP BY ALL"""
+
+DAILY_ORDER_VOLUME_SQL = f"""WITH {WINNERS_CTE_SQL}
+SELECT CAST({_O} AS DATE) AS order_date, count(*) AS orders,
+       sum(CASE WHEN {_CANCELLED} THEN 1 ELSE 0 END) AS cancelled,
+       sum(coalesce(list_sum(list_transform(items, lambda x: coalesce(x.price * x.quantity, 0.0))), 0.0)) AS gross_value
+FROM winners GROUP BY 1"""
+
+SELLER_SALES_SQL = f"""WITH {WINNERS_CTE_SQL},
+lines AS (SELECT order_id, unnest(items) AS i FROM winners WHERE NOT {_CANCELLED})
+SELECT i.seller_id AS seller_id, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(coalesce(i.quantity, 0)), 0) AS BIGINT) AS units,
+       sum(coalesce(i.price * i.quantity, 0.0)) AS revenue
+FROM lines WHERE i.seller_id IS NOT NULL GROUP BY 1"""
+
+TOP_SELLERS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, seller_id) AS INTEGER) AS rank, seller_id, revenue
+FROM ({SELLER_SALES_SQL}) ORDER BY revenue DESC NULLS LAST, seller_id LIMIT 10"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""WITH {WINNERS_CTE_SQL}
+SELECT customer_id, count(*) AS orders, sum(CASE WHEN {_CANCELLED} THEN 1 ELSE 0 END) AS cancelled,
+       min({_O}) AS first_ordered_at, max({_O}) AS last_ordered_at
+FROM winners WHERE customer_id IS NOT NULL GROUP BY 1"""
+
+SHIPMENT_SPLIT_STATS_SQL = f"""WITH {WINNERS_CTE_SQL},
+per_order AS (
+  SELECT CAST(len(list_distinct(list_filter(list_transform(coalesce(items, []), lambda x: x.seller_id), lambda s: s IS NOT NULL))) AS INTEGER) AS sellers,
+         coalesce(len(shipments), 0) AS n FROM winners)
+SELECT sellers, count(*) AS orders, sum(CASE WHEN n > 0 THEN 1 ELSE 0 END) AS with_shipments, sum(n) AS shipments
+FROM per_order GROUP BY 1"""
+
+CANCELLATION_RATE_SQL = f"""WITH {WINNERS_CTE_SQL},
+per_order AS (
+  SELECT DISTINCT order_id, c, i.seller_id AS seller_id
+  FROM (SELECT order_id, {_CANCELLED} AS c, unnest(items) AS i FROM winners) WHERE i.seller_id IS NOT NULL)
+SELECT seller_id, count(*) AS orders, sum(CASE WHEN c THEN 1 ELSE 0 END) AS cancelled,
+       sum(CASE WHEN c THEN 1 ELSE 0 END) / count(*) AS rate
+FROM per_order GROUP BY 1"""
+
+UNSHIPPED_QUANTITY_SQL = f"""WITH {WINNERS_CTE_SQL},
+w AS (SELECT * FROM winners WHERE coalesce(len(shipments), 0) > 0),
+o AS (SELECT order_id, i.sku AS sku, coalesce(i.quantity, 0) AS o, 0 AS s FROM (SELECT order_id, unnest(items) AS i FROM w)),
+sh AS (SELECT order_id, unnest(sh.items) AS i FROM (SELECT order_id, unnest(shipments) AS sh FROM w)),
+s AS (SELECT order_id, i.sku AS sku, 0 AS o, coalesce(i.quantity, 0) AS s FROM sh),
+u AS (SELECT * FROM o UNION ALL SELECT * FROM s)
+SELECT order_id, sku, CAST(sum(o) AS BIGINT) AS ordered, CAST(sum(s) AS BIGINT) AS shipped
+FROM u GROUP BY ALL HAVING sum(o) <> sum(s)"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""WITH {_HISTORY},
+steps AS (SELECT lag(status) OVER w AS from_status, status AS to_status, row_number() OVER w AS n FROM history {_HISTORY_WINDOW})
+SELECT from_status, to_status, count(*) AS transitions FROM steps
+WHERE n > 1 AND from_status IS DISTINCT FROM to_status GROUP BY ALL"""
+
+ORDER_STATUS_INTERVALS_SQL = f"""WITH {_HISTORY},
+marked AS (SELECT order_id, status, version, row_number() OVER w AS n, lag(status) OVER w AS prev FROM history {_HISTORY_WINDOW}),
+starts AS (SELECT * FROM marked WHERE n = 1 OR prev IS DISTINCT FROM status)
+SELECT order_id, status, version AS valid_from,
+       lead(version) OVER (PARTITION BY order_id ORDER BY version, status NULLS FIRST) AS valid_to
+FROM starts"""
+
+DELIVERY_LEAD_TIME_SQL = f"""WITH per_order AS (
+  SELECT order_id,
+         min(CASE WHEN {duckdb_status('order_status')} = 'DELIVERED' THEN {_V} END) AS delivered_at,
+         min({_O}) AS ordered_at
+  FROM order_snapshots WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT order_id, ordered_at, delivered_at, (epoch_us(delivered_at) - epoch_us(ordered_at)) / 3600000000.0 AS lead_hours
+FROM per_order WHERE delivered_at IS NOT NULL AND ordered_at IS NOT NULL"""
+
+REPRICED_LINES_SQL = """SELECT order_id, i.sku AS sku, i.seller_sku AS seller_sku, count(DISTINCT i.price) AS prices,
+       min(i.price) AS min_price, max(i.price) AS max_price
+FROM (SELECT order_id, unnest(items) AS i FROM order_snapshots WHERE order_id IS NOT NULL)
+GROUP BY 1, 2, 3 HAVING count(DISTINCT i.price) > 1"""
+
+REMOVED_LINES_SQL = f"""WITH {WINNERS_CTE_SQL},
+seen AS (SELECT order_id, i.sku AS sku, i.seller_sku AS seller_sku, max(v) AS last_seen
+         FROM (SELECT order_id, {_V} AS v, unnest(items) AS i FROM order_snapshots WHERE order_id IS NOT NULL) GROUP BY 1, 2, 3),
+cur AS (SELECT order_id, i.sku AS sku, i.seller_sku AS seller_sku FROM (SELECT order_id, unnest(items) AS i FROM winners))
+SELECT * FROM seen s WHERE NOT EXISTS (
+  SELECT 1 FROM cur c WHERE c.order_id = s.order_id AND c.sku IS NOT DISTINCT FROM s.sku
+    AND c.seller_sku IS NOT DISTINCT FROM s.seller_sku)"""
+
+DUPLICATE_SNAPSHOT_REPORT_SQL = f"""SELECT order_id, count(*) AS rows, count(DISTINCT {_CONTENT}) AS contents,
+       count(DISTINCT source_file) AS files
+FROM order_snapshots WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > count(DISTINCT {_CONTENT})"""
+
+VERSION_TIE_REPORT_SQL = f"""WITH c AS (SELECT order_id, {_V} AS version, {_CONTENT} AS content FROM order_snapshots WHERE order_id IS NOT NULL),
+top AS (SELECT order_id, max(version) AS version FROM c GROUP BY 1)
+SELECT c.order_id, c.version, count(DISTINCT c.content) AS contents
+FROM c JOIN top ON c.order_id = top.order_id AND c.version = top.version
+GROUP BY 1, 2 HAVING count(DISTINCT c.content) >= 2"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH r AS (
+  SELECT order_id, updated_at, source_file, received_at, {_V} AS version
+  FROM order_snapshots WHERE order_id IS NOT NULL AND {_V} IS NOT NULL),
+a AS (SELECT DISTINCT * FROM r)
+SELECT a.order_id, a.updated_at, a.source_file, a.received_at,
+       (epoch_us(a.received_at) - epoch_us(min(b.received_at))) / 3600000000.0 AS lag_hours
+FROM a JOIN r b ON a.order_id = b.order_id AND b.version > a.version
+GROUP BY a.order_id, a.updated_at, a.source_file, a.received_at
+HAVING min(b.received_at) < a.received_at"""
+
+SELLER_RENAME_HISTORY_SQL = f"""WITH e AS (
+  SELECT i.seller_id AS seller_id, i.seller_name AS name, v
+  FROM (SELECT {_V} AS v, unnest(items) AS i FROM order_snapshots WHERE order_id IS NOT NULL)
+  WHERE i.seller_id IS NOT NULL AND i.seller_name IS NOT NULL),
+n AS (SELECT seller_id, count(DISTINCT name) AS names FROM e GROUP BY 1 HAVING count(DISTINCT name) >= 2),
+r AS (SELECT seller_id, name,
+             row_number() OVER (PARTITION BY seller_id ORDER BY v, name) AS rf,
+             row_number() OVER (PARTITION BY seller_id ORDER BY v DESC, name) AS rl
+      FROM e WHERE v IS NOT NULL)
+SELECT n.seller_id, n.names, f.name AS first_name, l.name AS last_name
+FROM n LEFT JOIN r f ON f.seller_id = n.seller_id AND f.rf = 1
+       LEFT JOIN r l ON l.seller_id = n.seller_id AND l.rl = 1"""
+
+_LATEST_NAME = """row_number() OVER (PARTITION BY {key} ORDER BY ({name} IS NOT NULL) DESC, v DESC NULLS LAST, {name} DESC)"""
+
+SELLER_DIMENSION_SQL = f"""WITH e AS (
+  SELECT i.seller_id AS seller_id, i.seller_name AS seller_name, i.seller_sku AS seller_sku, i.sku AS sku, v
+  FROM (SELECT {_V} AS v, unnest(items) AS i FROM order_snapshots WHERE order_id IS NOT NULL)
+  WHERE i.seller_id IS NOT NULL),
+named AS (SELECT seller_id, seller_name, {_LATEST_NAME.format(key="seller_id", name="seller_name")} AS rn FROM e),
+agg AS (SELECT seller_id, max(v) AS last_version,
+               count(DISTINCT CASE WHEN seller_sku IS NOT NULL AND sku IS NOT NULL THEN struct_pack(seller_sku, sku) END) AS listings
+        FROM e GROUP BY 1)
+SELECT a.seller_id, n.seller_name, a.last_version, a.listings
+FROM agg a JOIN named n ON n.seller_id = a.seller_id AND n.rn = 1"""
+
+SKU_CATALOG_SQL = f"""WITH e AS (
+  SELECT order_id, i.sku AS sku, i.item_name AS item_name, i.seller_id AS seller_id, v
+  FROM (SELECT order_id, {_V} AS v, unnest(items) AS i FROM order_snapshots WHERE order_id IS NOT NULL)
+  WHERE i.sku IS NOT NULL),
+named AS (SELECT sku, item_name, {_LATEST_NAME.format(key="sku", name="item_name")} AS rn FROM e),
+agg AS (SELECT sku, count(DISTINCT seller_id) AS sellers, count(DISTINCT order_id) AS orders FROM e GROUP BY 1)
+SELECT a.sku, n.item_name, a.sellers, a.orders FROM agg a JOIN named n ON n.sku = a.sku AND n.rn = 1"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapwright.functions import canonical_text, list_size, parse_instant, snapshot_rank
+from snapwright.functions.columns import duckdb_canonical, duckdb_instant
 from snapwright.operators import latest_per_key
 from snapwright.session import run_dir, use_required_conf
 from snapwright.sources.schema import SNAPSHOT_COLUMNS, STATE, STATE_COLUMNS
@@ -115,3 +116,38 @@ def batch_replay_state(spark: SparkSession, folder: str, batch_length: dt.timede
     """Fold the snapshot log into order state one arrival day at a time; final state and change counts."""
     use_required_conf(spark)
     return replay_state(snapshot_log(spark, folder), batch_length)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views).
+
+_STATE_SQL_COLUMNS = "order_id, customer_id, ordered_at, payment_status, order_status, updated_at, shipments"
+
+ORDER_STATE_MERGE_SQL = f"""WITH c AS (
+  SELECT {_STATE_SQL_COLUMNS} FROM order_state
+  UNION ALL SELECT {_STATE_SQL_COLUMNS} FROM order_snapshots WHERE order_id IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {duckdb_instant('updated_at')} DESC NULLS LAST,
+    coalesce(len(shipments), 0) DESC,
+    {duckdb_canonical("order_id, customer_id, ordered_at, updated_at, payment_status, order_status, shipments")} DESC) AS rn
+  FROM c)
+SELECT {_STATE_SQL_COLUMNS} FROM r WHERE rn = 1"""
+
+BATCH_REPLAY_STATE_SQL = f"""WITH c AS (
+  SELECT *, floor((epoch_us(received_at) - epoch_us(TIMESTAMPTZ '2023-01-01 00:00:00+00')) / 86400000000) AS batch,
+         {duckdb_instant('updated_at')} AS version, coalesce(len(shipments), 0) AS n_ship,
+         {duckdb_canonical("order_id, customer_id, ordered_at, updated_at, payment_status, order_status, items, shipments")} AS canon
+  FROM order_snapshots WHERE order_id IS NOT NULL),
+b AS (
+  SELECT order_id, batch, struct_pack(v := coalesce(version, TIMESTAMP '0001-01-01'), n := n_ship, c := canon,
+           row := struct_pack({_STATE_SQL_COLUMNS})) AS r
+  FROM c),
+per_batch AS (SELECT order_id, batch, max(r) AS r FROM b GROUP BY 1, 2),
+running AS (SELECT order_id, batch, (max(r) OVER (PARTITION BY order_id ORDER BY batch ROWS UNBOUNDED PRECEDING)).row AS state
+            FROM per_batch),
+changed AS (SELECT order_id, batch, state,
+                   coalesce(state IS DISTINCT FROM lag(state) OVER (PARTITION BY order_id ORDER BY batch), true) AS ch
+            FROM running),
+final AS (SELECT order_id, arg_max(state, batch) AS s, sum(CASE WHEN ch THEN 1 ELSE 0 END) AS changes FROM changed GROUP BY 1)
+SELECT s.order_id, s.customer_id, s.ordered_at, s.payment_status, s.order_status, s.updated_at, s.shipments, changes
+FROM final"""
