@@ -2,9 +2,10 @@
 
 Every report is a DataFrame plan over the input tables: aggregations use
 Spark's partial (map-side) aggregation, so hot orders, sellers and products are
-reduced before any shuffle. Reports over an order's ordered history use windows
-partitioned by order over *distinct* (order, version, status) entries, which is
-the order's number of versions, not its number of received rows.
+reduced before any shuffle. Reports over an order's ordered history work on
+distinct (order, version, status) entries and find neighbours with the
+bucketed scans of :mod:`snapwright.operators.sequence`, so no task ever holds a
+hot order's whole history.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from snapwright.functions import (
     utc_date,
 )
 from snapwright.functions.columns import duckdb_instant, duckdb_status
+from snapwright.operators.sequence import min_after, neighbours
 from snapwright.plans.marketplace import WINNERS_CTE_SQL, winners
 from snapwright.sources.schema import SNAPSHOT_COLUMNS
 from snapwright.sources.tables import snapshot_log
@@ -202,34 +204,29 @@ def _status_history(snaps: DataFrame) -> DataFrame:
     )
 
 
-def _history_window() -> Window:
-    return Window.partitionBy("order_id").orderBy(F.col("version").asc(), F.col("status").asc_nulls_first())
-
-
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often orders move from one status to the next across their history."""
-    hist = _status_history(snapshot_log(spark, folder))
-    steps = hist.select(F.lag("status").over(_history_window()).alias("from_status"), F.col("status").alias("to_status"),
-                        F.row_number().over(_history_window()).alias("n"))
+    hist = neighbours(_status_history(snapshot_log(spark, folder)), "order_id", "version", "status", ["status"])
     return (
-        steps.where((F.col("n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-        .groupBy("from_status", "to_status")
+        hist.where(F.col("prev").isNotNull() & ~F.col("prev.status").eqNullSafe(F.col("status")))
+        .groupBy(F.col("prev.status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
 
 
 def order_status_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Status history per order as validity intervals [valid_from, valid_to)."""
-    hist = _status_history(snapshot_log(spark, folder))
-    w = _history_window()
-    marked = hist.select(
-        "order_id", "status", "version",
-        F.row_number().over(w).alias("n"),
-        F.lag("status").over(w).alias("prev"),
+    """Status history per order as validity intervals [valid_from, valid_to).
+
+    An interval starts at every entry whose predecessor has another status;
+    it ends where the next interval starts.
+    """
+    hist = neighbours(_status_history(snapshot_log(spark, folder)), "order_id", "version", "status", ["status"])
+    starts = hist.where(F.col("prev").isNull() | ~F.col("prev.status").eqNullSafe(F.col("status"))).select(
+        "order_id", "version", "status"
     )
-    starts = marked.where((F.col("n") == 1) | ~F.col("prev").eqNullSafe(F.col("status")))
-    return starts.select(
-        "order_id", "status", F.col("version").alias("valid_from"), F.lead("version").over(w).alias("valid_to")
+    linked = neighbours(starts, "order_id", "version", "status", ["version"])
+    return linked.select(
+        "order_id", "status", F.col("version").alias("valid_from"), F.col("next.version").alias("valid_to")
     )
 
 
@@ -316,11 +313,10 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
         F.col("version").isNotNull()
     )
     per_version = snaps.groupBy("order_id", "version").agg(F.min("received_at").alias("first_rx"))
-    newer = Window.partitionBy("order_id").orderBy(F.col("version").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    bound = per_version.select("order_id", "version", F.min("first_rx").over(newer).alias("newer_rx"))
+    bound = min_after(per_version, "order_id", "version", "first_rx", "newer_rx")
     rows = snaps.select("order_id", "updated_at", "source_file", "received_at", "version").distinct()
     return (
-        rows.join(bound, ["order_id", "version"])
+        rows.join(bound.select("order_id", "version", "newer_rx"), ["order_id", "version"])
         .where(F.col("newer_rx") < F.col("received_at"))
         .select(
             "order_id", "updated_at", "source_file", "received_at",

@@ -71,23 +71,18 @@ def _root(spark: SparkSession, landing_dir: str) -> str:
     return qualified(spark, landing_dir).split(":", 1)[-1].strip("/")
 
 
-def empty_batch_files(spark: SparkSession, checkpoint: str, batch_id: int, landing_dir: str) -> list[tuple[str, int]]:
-    """Zero-length files the stream's file source assigned to one micro-batch.
+def batch_source_files(spark: SparkSession, checkpoint: str, batch_id: int, landing_dir: str) -> dict[str, int]:
+    """Files the stream's file source assigned to one micro-batch, from its log.
 
-    Spark's file readers skip zero-length files, so an empty landing file never
-    shows up as a row of its batch, although the source counts it against
-    ``maxFilesPerTrigger`` and records it in its log under the checkpoint. The
-    log is read on the driver, where the source itself keeps it; every tenth
-    log file is a compaction holding earlier entries too. Only the batch's own
-    files are looked up, so the work is bounded by the files per trigger.
-    Returns (file name relative to the landing folder, modification millis).
+    Returns {file name relative to the landing folder: modification millis}.
+    The log is read on the driver, where the source itself keeps it; every
+    tenth log file is a compaction that also holds earlier batches' entries.
     """
     base = f"{checkpoint.rstrip('/')}/sources/0"
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = _root(spark, landing_dir)
-    prefix = re.compile(r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(root) + "/")
-    found: list[tuple[str, int]] = []
+    prefix = re.compile(r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(_root(spark, landing_dir)) + "/")
+    found: dict[str, int] = {}
     for name in (str(batch_id), f"{batch_id}.compact"):
         path = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")
         fs = path.getFileSystem(conf)
@@ -99,24 +94,28 @@ def empty_batch_files(spark: SparkSession, checkpoint: str, batch_id: int, landi
         finally:
             stream.close()
         for line in text.splitlines():
-            if not line.startswith("{"):
-                continue
-            entry = json.loads(line)
-            if entry.get("batchId") != batch_id:
-                continue
-            file_path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(entry["path"]))
-            if file_path.getFileSystem(conf).getFileStatus(file_path).getLen() == 0:
-                name_only = prefix.sub("", unquote(entry["path"]))
-                found.append((name_only, int(entry["timestamp"])))
-    return sorted(set(found))
+            if line.startswith("{"):
+                entry = json.loads(line)
+                if entry.get("batchId") == batch_id:
+                    found[prefix.sub("", unquote(entry["path"]))] = int(entry["timestamp"])
+    return found
 
 
 def with_empty_files(spark: SparkSession, files: DataFrame, checkpoint: str, batch_id: int,
                      landing_dir: str) -> DataFrame:
-    """Add the batch's zero-length landing files (payload ``""``) to its rows."""
-    empty = empty_batch_files(spark, checkpoint, batch_id, landing_dir)
-    if not empty:
+    """Add the batch's zero-length landing files (payload ``""``) to its rows.
+
+    Spark's file readers skip zero-length files, so an empty landing file never
+    shows up as a row of its batch, although the source counts it against
+    ``maxFilesPerTrigger`` and records it in its log. ``files`` should be
+    cached: it is counted, and its names are listed only when the counts differ
+    (work bounded by the files per trigger).
+    """
+    listed = batch_source_files(spark, checkpoint, batch_id, landing_dir)
+    if not listed or files.count() >= len(listed):
         return files
+    present = {r.file_name for r in files.select("file_name").collect()}
+    empty = sorted((name, millis) for name, millis in listed.items() if name not in present)
     rows = spark.createDataFrame(empty, "file_name string, millis long").select(
         "file_name", F.timestamp_millis("millis").alias("modified_at"), F.lit("").alias("payload")
     )
