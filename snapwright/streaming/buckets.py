@@ -87,17 +87,15 @@ class BucketedState:
             out = out.unionByName(p)
         return out
 
-    def write(self, kind: str, df: DataFrame, batch_id: int) -> list[int]:
+    def write(self, kind: str, df: DataFrame, batch_id: int, touched: list[int]) -> list[int]:
         """Write the rows of the touched buckets (``df`` has a bucket column) as version ``batch_id``.
 
-        Returns the buckets written, found from the data (bounded by the bucket count).
+        Reads prune a version to the buckets the manifest assigns to it, so a
+        touched bucket left without rows simply reads as empty.
         """
         path = f"{self.base}/{kind}/v={batch_id}"
         df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        written = self.spark.read.schema(
-            T.StructType(list(self.kinds[kind][0].fields) + [T.StructField(BUCKET, T.IntegerType())])
-        ).parquet(path).select(BUCKET).distinct()
-        return sorted(r[BUCKET] for r in written.collect())
+        return list(touched)
 
     def commit(self, batch_id: int, previous: dict[str, dict[int, int]], touched: dict[str, list[int]]) -> dict:
         new = {kind: dict(previous[kind]) for kind in self.kinds}
