@@ -118,3 +118,18 @@ class BucketedState:
             for kind in self.kinds:
                 storage.delete(self.spark, f"{self.base}/{kind}/v={old}")
             self._written.discard(old)
+
+
+def publish_buckets(df: DataFrame, path: str, full: bool, date_column: str | None = None) -> None:
+    """Write a published table partitioned by bucket (and date).
+
+    A full publish replaces the whole table; otherwise only the partitions
+    present in ``df`` are replaced (dynamic overwrite) and the rest stay.
+    """
+    cols = [date_column, BUCKET] if date_column else [BUCKET]
+    (
+        df.repartition(*cols).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if full else "dynamic")
+        .partitionBy(*cols)
+        .parquet(path)
+    )

@@ -211,3 +211,18 @@ def test_arrival_lag_emits_every_hour_once(spark, workdir):
     got = _sorted(ss.arrival_lag(spark, log, layout, 1))
     assert sum(r[1] for r in got) == 6
     assert len({r[0] for r in got}) == len(got)
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, workdir):
+    from snapwright.streaming.buckets import BucketedState
+
+    land = _landing(workdir)
+    layout = JobLayout(os.path.join(workdir, "lake"), "orders")
+    ing.start_ingest(spark, land, layout, files_per_trigger=1, buckets=16).awaitTermination()
+    state = BucketedState(spark, layout.state("orders"), {"winners": (None, ["order_id"])}, 16)
+    final = state.manifest(state.committed()[-1])["winners"]
+    # Orders O1, O2 and O4 were last changed by different batches; each bucket keeps its own version.
+    assert len(set(final.values())) > 1
+    # Published tables hold exactly one row per order although only touched buckets were replaced.
+    orders = lake.read_table(spark, layout.table("orders"), "orders")
+    assert orders.count() == orders.select("order_id").distinct().count() == 3
