@@ -82,11 +82,19 @@ def _current_lines_not_cancelled(win: DataFrame) -> DataFrame:
 
 
 def seller_sales_of(win: DataFrame) -> DataFrame:
+    """Per seller: distinct orders, units and revenue of current, non-cancelled lines.
+
+    Two plain aggregations (per seller and order, then per seller) instead of a
+    distinct count next to sums, which Spark would plan as an expand of every row.
+    """
     lines = _current_lines_not_cancelled(win).where(F.col("seller_id").isNotNull())
-    return lines.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        _sum_long(F.col("quantity")).alias("units"),
-        F.sum("value").alias("revenue"),
+    per_order = lines.groupBy("seller_id", "order_id").agg(
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("u"), F.sum("value").alias("r")
+    )
+    return per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("u"), F.lit(0)).cast("long").alias("units"),
+        F.sum("r").alias("revenue"),
     )
 
 
