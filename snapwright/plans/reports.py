@@ -19,11 +19,13 @@ from snapwright.functions import (
     list_size,
     normalize_status,
     parse_instant,
+    snapshot_rank,
     utc_date,
 )
-from snapwright.functions.columns import duckdb_instant, duckdb_status
+from snapwright.functions.columns import duckdb_canonical, duckdb_instant, duckdb_status
+from snapwright.operators import latest_per_key
 from snapwright.operators.sequence import min_after, neighbours
-from snapwright.plans.marketplace import WINNERS_CTE_SQL, winners
+from snapwright.plans.marketplace import WINNERS_CTE_SQL, candidates, winners
 from snapwright.sources.schema import SNAPSHOT_COLUMNS
 from snapwright.sources.tables import snapshot_log
 
@@ -393,6 +395,65 @@ def sku_catalog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller of current shipments: shipments, shipped items and units, and how many are delivered.
+
+    A shipped item counts as delivered when its trimmed, upper-cased status is
+    DELIVERED; quantities treat null as 0. Sellers are the shipments' seller
+    ids (null ids left out).
+    """
+    win = winners(snapshot_log(spark, folder))
+    ships = win.select(F.explode("shipments").alias("s")).where(F.col("s.seller_id").isNotNull())
+    per_shipment = ships.select(
+        F.col("s.seller_id").alias("seller_id"),
+        list_size("s.items").cast("long").alias("items"),
+        F.coalesce(F.aggregate("s.items", F.lit(0).cast("long"),
+                               lambda acc, i: acc + F.coalesce(i["quantity"], F.lit(0))), F.lit(0)).alias("units"),
+        F.coalesce(F.aggregate("s.items", F.lit(0).cast("long"), lambda acc, i: acc + F.when(
+            normalize_status(i["item_status"]) == F.lit("DELIVERED"), 1).otherwise(0)), F.lit(0)).alias("delivered"),
+    )
+    return per_shipment.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("items").alias("shipped_items"),
+        F.sum("units").alias("shipped_units"),
+        F.sum("delivered").alias("delivered_items"),
+    ).withColumn(
+        "delivered_share",
+        F.when(F.col("shipped_items") > 0, F.col("delivered_items") / F.col("shipped_items")),
+    )
+
+
+def order_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order and valid version: the gross value of that version's lines and its change.
+
+    The snapshot of a version is the winner among the order's snapshots at that
+    version (same ranking as the current state). gross_value sums price *
+    quantity over its items (null factors give 0); change is the difference to
+    the previous valid version (null for the first). Neighbours come from the
+    bucketed scan, so a hot order's history is not held by one task.
+    """
+    cand = winners_by_version(snapshot_log(spark, folder))
+    valued = cand.select(
+        "order_id",
+        "version",
+        list_size("items").alias("lines"),
+        F.coalesce(F.aggregate("items", F.lit(0.0), lambda acc, x: acc + line_value(x["price"], x["quantity"])),
+                   F.lit(0.0)).alias("gross_value"),
+        F.lit(0).alias("tie"),
+    )
+    linked = neighbours(valued, "order_id", "version", "tie", ["gross_value"])
+    return linked.select(
+        "order_id", "version", F.col("lines").cast("int").alias("lines"), "gross_value",
+        (F.col("gross_value") - F.col("prev.gross_value")).alias("change"),
+    )
+
+
+def winners_by_version(snaps: DataFrame) -> DataFrame:
+    """The winning snapshot of every (order, valid version)."""
+    cand = candidates(snaps).where(F.col("version").isNotNull())
+    return latest_per_key(cand, ["order_id", "version"], snapshot_rank())
+
+
 # ---------------------------------------------------------------------------
 # Approximate aggregates.
 
@@ -568,3 +629,26 @@ SKU_CATALOG_SQL = f"""WITH e AS (
 named AS (SELECT sku, item_name, {_LATEST_NAME.format(key="sku", name="item_name")} AS rn FROM e),
 agg AS (SELECT sku, count(DISTINCT seller_id) AS sellers, count(DISTINCT order_id) AS orders FROM e GROUP BY 1)
 SELECT a.sku, n.item_name, a.sellers, a.orders FROM agg a JOIN named n ON n.sku = a.sku AND n.rn = 1"""
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""WITH {WINNERS_CTE_SQL},
+s AS (SELECT unnest(shipments) AS s FROM winners),
+per_shipment AS (
+  SELECT s.seller_id AS seller_id, CAST(coalesce(len(s.items), 0) AS BIGINT) AS items,
+         CAST(coalesce(list_sum(list_transform(s.items, lambda i: coalesce(i.quantity, 0))), 0) AS BIGINT) AS units,
+         CAST(coalesce(list_sum(list_transform(s.items, lambda i: CASE WHEN {duckdb_status('i.item_status')} = 'DELIVERED' THEN 1 ELSE 0 END)), 0) AS BIGINT) AS delivered
+  FROM s WHERE s.seller_id IS NOT NULL)
+SELECT seller_id, count(*) AS shipments, sum(items) AS shipped_items, sum(units) AS shipped_units,
+       sum(delivered) AS delivered_items,
+       CASE WHEN sum(items) > 0 THEN sum(delivered) / sum(items) END AS delivered_share
+FROM per_shipment GROUP BY 1"""
+
+ORDER_VALUE_HISTORY_SQL = f"""WITH c AS (
+  SELECT order_id, items, {_V} AS version, coalesce(len(shipments), 0) AS n_ship,
+         {duckdb_canonical("order_id, customer_id, ordered_at, updated_at, payment_status, order_status, items, shipments")} AS canon
+  FROM order_snapshots WHERE order_id IS NOT NULL AND {_V} IS NOT NULL),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, version ORDER BY n_ship DESC, canon DESC) AS rn FROM c) WHERE rn = 1),
+v AS (SELECT order_id, version, CAST(coalesce(len(items), 0) AS INTEGER) AS lines,
+             coalesce(list_sum(list_transform(items, lambda x: coalesce(x.price * x.quantity, 0.0))), 0.0) AS gross_value FROM w)
+SELECT order_id, version, lines, gross_value,
+       gross_value - lag(gross_value) OVER (PARTITION BY order_id ORDER BY version) AS change
+FROM v"""
