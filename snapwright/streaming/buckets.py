@@ -33,7 +33,7 @@ def bucket_of(columns: list[str], buckets: int) -> Column:
 
 class BucketedState:
     def __init__(self, spark: SparkSession, base: str, kinds: dict[str, tuple[T.StructType, list[str]]],
-                 buckets: int = 64):
+                 buckets: int = 16):
         self.spark = spark
         self.base = base.rstrip("/")
         self.kinds = kinds
