@@ -11,6 +11,7 @@ from snapwright.functions.columns import (
     parse_instant,
     snapshot_rank,
     utc_date,
+    utc_hour,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "parse_instant",
     "snapshot_rank",
     "utc_date",
+    "utc_hour",
 ]

@@ -35,8 +35,13 @@ def parse_instant(text: Column | str) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
-    """Calendar date of a UTC instant (the session time zone is kept at UTC)."""
-    return F.to_date(instant)
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(instant: Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(instant) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
 
 
 def normalize_status(status: Column | str) -> Column:
