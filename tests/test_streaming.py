@@ -226,3 +226,33 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, workdir):
     # Published tables hold exactly one row per order although only touched buckets were replaced.
     orders = lake.read_table(spark, layout.table("orders"), "orders")
     assert orders.count() == orders.select("order_id").distinct().count() == 3
+
+
+def test_job_entry_passes_storage_settings_and_scopes_paths(spark, workdir):
+    from snapwright.streaming.job import run_job
+
+    layout = JobLayout("s3a://example-bucket/lake", "marketplace", "analytics")
+    assert layout.table("orders") == "s3a://example-bucket/lake/analytics/marketplace/orders"
+    assert layout.checkpoint == "s3a://example-bucket/lake/checkpoints/marketplace"
+    # Made-up endpoint for the test; credentials never appear in code.
+    conf = {"fs.s3a.endpoint": "http://object-store.example:9000", "fs.s3a.path.style.access": "true"}
+    land = _landing(workdir)
+    root, inbox = os.path.split(land)
+    query = run_job(spark, root, inbox, "analytics", "marketplace", files_per_trigger=4, hadoop_conf=conf)
+    query.awaitTermination()
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    assert hadoop.get("fs.s3a.endpoint") == conf["fs.s3a.endpoint"]
+    assert lake.read_table(spark, JobLayout(root, "marketplace").table("orders"), "orders").count() == 3
+
+
+def test_continuous_run_keeps_tables_current_until_stopped(spark, workdir):
+    land = _landing(workdir)
+    layout = JobLayout(os.path.join(workdir, "lake"), "orders")
+    query = ing.start_ingest(spark, land, layout, files_per_trigger=4, bounded=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert lake.read_table(spark, layout.table("orders"), "orders").count() == 3
+    finally:
+        query.stop()
+    assert not query.isActive
