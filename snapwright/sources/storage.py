@@ -34,11 +34,6 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.setTimes(p, int(millis), -1)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (replacing one that exists)."""
     fs, p = _fs_and_path(spark, path)
