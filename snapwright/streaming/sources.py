@@ -107,16 +107,36 @@ def with_empty_files(spark: SparkSession, files: DataFrame, checkpoint: str, bat
 
     Spark's file readers skip zero-length files, so an empty landing file never
     shows up as a row of its batch, although the source counts it against
-    ``maxFilesPerTrigger`` and records it in its log. ``files`` should be
-    cached: it is counted, and its names are listed only when the counts differ
-    (work bounded by the files per trigger).
+    ``maxFilesPerTrigger`` and records it in its log. For a few files per
+    batch their sizes are looked up; otherwise ``files`` (which should be
+    cached) is counted and its names are listed only when the counts differ.
+    Either way the work is bounded by the files per trigger.
     """
     listed = batch_source_files(spark, checkpoint, batch_id, landing_dir)
-    if not listed or files.count() >= len(listed):
+    if not listed:
+        return files
+    if len(listed) <= _STAT_LIMIT:
+        empty = sorted((name, millis) for name, millis in listed.items() if _is_empty(spark, landing_dir, name))
+    else:
+        if files.count() >= len(listed):
+            return files
+        present = {r.file_name for r in files.select("file_name").collect()}
+        empty = sorted((name, millis) for name, millis in listed.items() if name not in present)
+    if not empty:
         return files
-    present = {r.file_name for r in files.select("file_name").collect()}
-    empty = sorted((name, millis) for name, millis in listed.items() if name not in present)
     rows = spark.createDataFrame(empty, "file_name string, millis long").select(
         "file_name", F.timestamp_millis("millis").alias("modified_at"), F.lit("").alias("payload")
     )
     return files.unionByName(rows)
+
+
+# Up to this many files per batch, their sizes are looked up directly instead
+# of counting the batch's rows.
+_STAT_LIMIT = 16
+
+
+def _is_empty(spark: SparkSession, landing_dir: str, name: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{landing_dir.rstrip('/')}/{name}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(path).getLen() == 0
