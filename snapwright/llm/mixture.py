@@ -129,6 +129,12 @@ def mix(documents: DataFrame, most: int = 2, share: float = 1.5, weights: tuple[
     return dealt.select(id_column, "size", "source_size", "target", copies.alias("copies"))
 
 
+def mixed(documents: DataFrame) -> DataFrame:
+    """The documents of the mix, each as often as it is taken; ``copy`` numbers the repeats from 1."""
+    copies = mix(documents).where("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies"))
+    return documents.join(copies, "doc_id").select(*documents.columns, F.explode("copies").alias("copy"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 and 150% of all words takes from each document."""
     mixed = mix(spark.read.parquet(f"{folder}/documents.parquet"))

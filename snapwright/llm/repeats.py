@@ -31,7 +31,7 @@ _SUFFIXES = "id long, near long, far long, place int"
 _WINDOWS = "id long, far long, begin int, end int"
 
 
-def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """pick (minimum or maximum) of each ``width`` neighbouring values, by doubling."""
     reach = 1
     while reach < width:
@@ -48,12 +48,12 @@ def selected(words: Words) -> np.ndarray:
         return np.zeros(0, dtype=np.int64)
     ranks = np.full(len(words.hashes), np.iinfo(np.uint64).max, dtype=np.uint64)
     ranks[begin] = grams >> np.uint64(1)
-    least = _sliding(ranks, _STRETCH, np.minimum)
+    least = sliding(ranks, _STRETCH, np.minimum)
     last = np.repeat(words.first[1:], np.diff(words.first))[: len(least)]
     # Only stretches at which a passage of full length can begin select a word.
     least = np.where(np.arange(len(least)) + LENGTH <= last, least, 0)
     edge = np.zeros(_STRETCH - 1, dtype=np.uint64)
-    chosen = _sliding(np.concatenate([edge, least, edge]), _STRETCH, np.maximum) == ranks
+    chosen = sliding(np.concatenate([edge, least, edge]), _STRETCH, np.maximum) == ranks
     # In a run of one repeated word every position ties; a few of them are enough.
     same = np.concatenate([[False], ranks[1:] == ranks[:-1]])
     at = np.arange(len(ranks))
