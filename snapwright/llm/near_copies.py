@@ -5,7 +5,7 @@ how rare it is among all texts (TF-IDF). Samples that two texts share with a
 probability equal to their weighted Jaccard similarity are banded into buckets,
 and texts that meet in a bucket are compared exactly.
 
-Equal texts count once. In a bucket, texts are first compared with one leader;
+Equal texts count once. In a bucket, texts are first compared with a few leaders in turn;
 only texts that this leaves in different groups are compared with each other. So a large group of
 copies costs a comparison per copy, not per pair.
 """
@@ -173,19 +173,23 @@ def near_copies(documents: DataFrame, similarity: float = 0.8, id_column: str =
     signed = stored(texts.mapInArrow(_sign(weights), _SIGNED), "signatures")
     distinct = stored(signed.groupBy("digest", "check").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")), "distinct-texts")
     members = distinct.select("id", F.explode("bands").alias("band"))
-    met = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    met = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(met, "band"), "buckets")
+    # A text that copies were made from meets more of them than they meet of each other.
+    central = members.groupBy("id").agg(F.sum("n").alias("central"))
+    members = stored(members.drop("n").join(central, "id"), "ranked-buckets")
     near = stored(texts.join(members.select("id").distinct(), "id"), "near-texts")
 
     links = spark.createDataFrame([], "a long, b long")
     labelled = members.withColumn("root", F.col("id"))
     for turn in range(_ROUNDS):
-        chosen = F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.struct("id", "root").alias("own")))
-        leaders = stored(labelled.groupBy("band").agg(chosen.alias("least")).select("band", "least.own.*").toDF("band", "leader", "leader_root"), "leaders")
+        rank = F.xxhash64("id", F.lit(turn)) if turn % 2 else F.col("central")
+        chosen = F.max(F.struct(rank, F.xxhash64("id", F.lit(turn)), F.struct("id", "root").alias("own")))
+        leaders = stored(labelled.groupBy("band").agg(chosen.alias("chosen")).select("band", "chosen.own.*").toDF("band", "leader", "leader_root"), "leaders")
         pairs = labelled.join(leaders, "band").where("root <> leader_root").select("leader", "id").distinct()
         links = stored(links.union(_linked(pairs, near, weights, similarity)), "near-links")
         roots = components(links)
-        labelled = members.join(roots, "id", "left").select("id", "band", F.coalesce("root", "id").alias("root"))
+        labelled = members.join(roots, "id", "left").select("id", "band", "central", F.coalesce("root", "id").alias("root"))
         # Buckets whose texts are all in one group are done.
         open_ = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
         labelled = stored(labelled.join(open_, "band"), "open-buckets")
