@@ -16,6 +16,7 @@ removed once the two newest manifests no longer refer to them.
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,8 @@ class BucketedState:
             return empty
         text = storage.read_text(self.spark, f"{self._manifest_dir()}/v={version}.json")
         loaded = json.loads(text)
+        if loaded.get("buckets", self.buckets) != self.buckets:
+            raise ValueError(f"{self.base} is stored in {loaded['buckets']} buckets, not {self.buckets}")
         return {kind: {int(b): int(v) for b, v in loaded.get(kind, {}).items()} for kind in self.kinds}
 
     def previous(self, batch_id: int) -> dict[str, dict[int, int]]:
@@ -102,12 +105,38 @@ class BucketedState:
         for kind, bs in touched.items():
             for b in bs:
                 new[kind][b] = batch_id
-        body = json.dumps({kind: {str(b): v for b, v in sorted(m.items())} for kind, m in new.items()})
-        storage.write_text(self.spark, f"{self._manifest_dir()}/v={batch_id}.json", body)
+        self._write_manifest(batch_id, new)
         self._written.add(batch_id)
         self._drop_unreferenced()
         return new
 
+    def _write_manifest(self, batch_id: int, manifest: dict[str, dict[int, int]]) -> None:
+        body = {kind: {str(b): v for b, v in sorted(m.items())} for kind, m in manifest.items()}
+        storage.write_text(self.spark, f"{self._manifest_dir()}/v={batch_id}.json", json.dumps({"buckets": self.buckets, **body}))
+
+    def stored_buckets(self) -> int | None:
+        """Bucket count of the stored state, or None when there is none."""
+        committed = self.committed()
+        if not committed:
+            return None
+        return json.loads(storage.read_text(self.spark, f"{self._manifest_dir()}/v={committed[-1]}.json")).get("buckets")
+
+    def replace(self, tables: dict[str, DataFrame]) -> dict[str, dict[int, int]]:
+        """Replace the whole state by ``tables`` (by kind, with a bucket column).
+
+        The version gets a negative number, which no micro-batch has. The two newest manifests
+        then point to it, so that the next batch builds on it, and so does a replay of the last one:
+        merging a batch that the new state already holds changes nothing.
+        """
+        version = -time.time_ns() // 1000
+        everything = list(range(self.buckets))
+        for kind, table in tables.items():
+            self.write(kind, table, version, everything)
+        manifest = {kind: dict.fromkeys(everything, version) for kind in self.kinds}
+        for batch_id in self.committed()[-2:] or [-1]:
+            self._write_manifest(batch_id, manifest)
+        return manifest
+
     def _drop_unreferenced(self) -> None:
         recent = self.committed()[-2:]
         referenced = set(recent)

@@ -31,7 +31,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of landing files: file_name (relative to the folder), modified_at, payload."""
+    """Streaming DataFrame of landing files: file_name (relative to the folder), modified_at, payload.
+
+    ``landing_dir`` is a folder, with all folders below it, or a pattern such as ``inbox/*.json``.
+    """
     if files_per_trigger < 1:
         raise ValueError("files_per_trigger must be at least 1")
     return (
@@ -67,8 +70,18 @@ def relative_name(spark: SparkSession, uri: Column, landing_dir: str) -> Column:
     return F.regexp_replace(decoded, r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(root) + "/", "")
 
 
+def landing_root(path: str) -> str:
+    """The folder that an input path covers: the part before the first component with a wildcard."""
+    plain = []
+    for part in path.split("/"):
+        if re.search(r"[*?\[{]", part):
+            break
+        plain.append(part)
+    return "/".join(plain) or ("/" if path.startswith("/") else ".")
+
+
 def _root(spark: SparkSession, landing_dir: str) -> str:
-    return qualified(spark, landing_dir).split(":", 1)[-1].strip("/")
+    return qualified(spark, landing_root(landing_dir)).split(":", 1)[-1].strip("/")
 
 
 def batch_source_files(spark: SparkSession, checkpoint: str, batch_id: int, landing_dir: str) -> dict[str, int]:
@@ -107,21 +120,15 @@ def with_empty_files(spark: SparkSession, files: DataFrame, checkpoint: str, bat
 
     Spark's file readers skip zero-length files, so an empty landing file never
     shows up as a row of its batch, although the source counts it against
-    ``maxFilesPerTrigger`` and records it in its log. For a few files per
-    batch their sizes are looked up; otherwise ``files`` (which should be
-    cached) is counted and its names are listed only when the counts differ.
-    Either way the work is bounded by the files per trigger.
+    ``maxFilesPerTrigger`` and records it in its log. Of the files without a row
+    in ``files`` (which should be cached), those that still exist with no
+    content are added. The work is bounded by the files per trigger.
     """
     listed = batch_source_files(spark, checkpoint, batch_id, landing_dir)
     if not listed:
         return files
-    if len(listed) <= _STAT_LIMIT:
-        empty = sorted((name, millis) for name, millis in listed.items() if _is_empty(spark, landing_dir, name))
-    else:
-        if files.count() >= len(listed):
-            return files
-        present = {r.file_name for r in files.select("file_name").collect()}
-        empty = sorted((name, millis) for name, millis in listed.items() if name not in present)
+    present = {r.file_name for r in files.select("file_name").collect()}
+    empty = sorted((name, millis) for name, millis in listed.items() if name not in present and _is_empty(spark, landing_dir, name))
     if not empty:
         return files
     rows = spark.createDataFrame(empty, "file_name string, millis long").select(
@@ -130,13 +137,8 @@ def with_empty_files(spark: SparkSession, files: DataFrame, checkpoint: str, bat
     return files.unionByName(rows)
 
 
-# Up to this many files per batch, their sizes are looked up directly instead
-# of counting the batch's rows.
-_STAT_LIMIT = 16
-
-
 def _is_empty(spark: SparkSession, landing_dir: str, name: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{landing_dir.rstrip('/')}/{name}")
+    path = jvm.org.apache.hadoop.fs.Path(f"{landing_root(landing_dir).rstrip('/')}/{name}")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(path).getLen() == 0
+    return fs.exists(path) and fs.getFileStatus(path).getLen() == 0

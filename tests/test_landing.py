@@ -110,3 +110,20 @@ def test_custom_schema_ignores_other_fields(spark):
     dec = landing.decode_records(landing.split_records(_files(spark, [BAD_TYPE, OBJ])), schema)
     got = {r.file_name: r.reason for r in dec.collect()}
     assert got == {"in/0.json": None, "in/1.json": None}
+
+
+def test_only_single_json_values_count(spark):
+    a, b = '{"txt_detl_idt_pedi_pgto": "A"}', '{"txt_detl_idt_pedi_pgto": "B"}'
+    two = [f"{a},\n{b}", f"{a}][{b}", f"{a}}}{b}", f'{a},"v":{b}', f"[{a}][{b}]", a.replace('"', "'"), '{"vlr": NaN}']
+    files = _files(spark, two)
+    assert [r.format for r in landing.file_record_counts(files).orderBy("file_name").collect()] == ["malformed"] * len(two)
+    assert landing.decoded_snapshots(files).count() == 0
+    assert landing.reject_reasons(landing.decode_records(landing.split_records(files))).count() == len(two)
+
+
+def test_values_of_another_kind_are_rejected(spark):
+    item = '{"txt_detl_idt_pedi_pgto": "A", "list_item_pedi": [{"cod_vrne_prod": %s, "vlr_prod": %s}, null]}'
+    good = [item % ('"1"', "2.5"), item % ("null", "3"), '{"txt_detl_idt_pedi_pgto": null, "list_item_pedi": null, "other": 5}']
+    bad = ['{"txt_detl_idt_pedi_pgto": 5}', '{"txt_detl_idt_pedi_pgto": {"x": 1}}', item % ("7", "2"), item % ('"7"', '"NaN"')]
+    rows = landing.decode_records(landing.split_records(_files(spark, good + bad))).orderBy("file_name").collect()
+    assert [r.reason for r in rows] == [None] * len(good) + ["type"] * len(bad)

@@ -256,3 +256,50 @@ def test_continuous_run_keeps_tables_current_until_stopped(spark, workdir):
     finally:
         query.stop()
     assert not query.isActive
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 16, 17])
+def test_input_pattern_gives_the_tables_of_the_folder(spark, workdir, files_per_trigger):
+    root = os.path.join(workdir, "inbox")
+    os.makedirs(root)
+    for i in range(17 if files_per_trigger > 1 else 3):
+        with open(f"{root}/{i}.json", "w", encoding="utf-8") as fh:
+            fh.write("" if i == 2 else json.dumps(_wire(f"O{i}", "2024-01-01T00:00:00Z", "PAID")))
+    with open(f"{root}/notes.txt", "w", encoding="utf-8") as fh:
+        fh.write("not an order")
+    layout = JobLayout(os.path.join(workdir, "lake"), "pattern")
+    ing.ingest(spark, f"{root}/*.json", layout, files_per_trigger=files_per_trigger, date="2024-06-01")
+    landed = spark.read.parquet(*[f"{layout.landed}/{d}" for d in os.listdir(layout.landed) if d.startswith("batch=")])
+    names = {f for f in os.listdir(root) if f.endswith(".json")}
+    assert {r.file_name: r.payload == "" for r in landed.collect()} == {f: f == "2.json" for f in names}
+    orders = lake.read_table(spark, layout.table("orders"), "orders")
+    assert {r.order_id for r in orders.collect()} == {f"O{f[:-5]}" for f in names - {"2.json"}}
+
+
+def test_rebuilding_a_live_job_loses_no_order(spark, workdir):
+    from snapwright.plans.rebuild import read_published, rebuild
+
+    root, layout = os.path.join(workdir, "inbox"), JobLayout(os.path.join(workdir, "lake"), "live")
+    os.makedirs(root)
+
+    def land(name, *orders):
+        with open(f"{root}/{name}.json", "w", encoding="utf-8") as fh:
+            fh.write(json.dumps(list(orders)))
+
+    def published():
+        return {name: sorted(map(str, table.collect())) for name, table in read_published(spark, layout).items()}
+
+    land("a", *[_wire(f"O{i}", "2024-01-01T00:00:00Z", "PAID", ships=1) for i in range(5)])
+    ing.ingest(spark, root, layout, date="2024-06-01")
+    before = published()
+    rebuild(spark, ing.read_raw(spark, layout), layout, "2024-06-01")
+    assert published() == before
+    for turn, status in enumerate(("SENT", "DELIVERED")):  # each run is a restart
+        land(f"b{turn}", _wire("O1", f"2024-02-0{turn + 1}T00:00:00Z", status, ships=1))
+        ing.ingest(spark, root, layout, date="2024-06-01")
+        tables = read_published(spark, layout)
+        assert {r.order_id: r.order_status for r in tables["orders"].collect()} == {f"O{i}": status if i == 1 else "PAID" for i in range(5)}
+        assert all(tables[name].select("order_id").distinct().count() == 5 for name in ("shipments", "products", "trusted"))
+    with pytest.raises(Exception, match="buckets"):
+        land("c", _wire("O9", "2024-02-01T00:00:00Z", "PAID"))
+        ing.ingest(spark, root, layout, buckets=4)
