@@ -34,12 +34,6 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (replacing one that exists)."""
-    fs, p = _fs_and_path(spark, path)
-    fs.create(p, True).close()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """Whole text of a small file (manifests, logs), read on the driver."""
     fs, p = _fs_and_path(spark, path)

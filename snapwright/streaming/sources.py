@@ -114,6 +114,13 @@ def batch_source_files(spark: SparkSession, checkpoint: str, batch_id: int, land
     return found
 
 
+def source_log(spark: SparkSession, checkpoint: str, landing_dir: str) -> DataFrame:
+    """(file_name, batch) of every file that a landing stream has taken, from its source's log."""
+    entry = F.from_json("value", "path string, batchId long")
+    entries = spark.read.text(f"{checkpoint.rstrip('/')}/sources/0").where(F.col("value").startswith("{")).select(entry.alias("e"))
+    return entries.select(relative_name(spark, F.col("e.path"), landing_dir).alias("file_name"), F.col("e.batchId").alias("batch")).distinct()
+
+
 def with_empty_files(spark: SparkSession, files: DataFrame, checkpoint: str, batch_id: int,
                      landing_dir: str) -> DataFrame:
     """Add the batch's zero-length landing files (payload ``""``) to its rows.
