@@ -30,7 +30,9 @@ SLOTS = 1 << 14
 #: Shingles in fewer than this share of all texts weigh the same, so that a
 #: large group of copies does not make its own text common.
 COMMON = 0.35
-_ROUNDS = 3
+_ROUNDS = 2
+#: Texts of one bucket that are compared side by side.
+_SIDE = 256
 _SPREAD = 16
 _ID = np.uint64((1 << 44) - 1)
 _SIGNED = "id long, digest long, check long, bands array<long>"
@@ -155,6 +157,51 @@ def _linked(pairs: DataFrame, texts: DataFrame, weights, similarity: float) -> D
     return ordered.select("leader", "id", "text").mapInArrow(_compare(weights, similarity), "a long, b long")
 
 
+def _compare_all(weights, similarity: float):
+    """Links between the texts of a table whose roots differ, by products of their weighted shingle tables."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        parts, done = [], 0
+        for block, texts in blocks(rows.to_batches()):
+            text, ids, counts = counted_shingles(texts)
+            text, ids, nth = np.repeat(text, counts), np.repeat(ids, counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            # The n-th occurrence of a shingle is an element of its own, so that shared elements are a common minimum.
+            parts.append((text + done, ids ^ (nth.astype(np.uint64) << np.uint64(44)), weights.value[_slots(ids)]))
+            done += block.num_rows
+        text, elements, weight = (np.concatenate(column) for column in zip(*parts, strict=True))
+        total = np.bincount(text, weight, minlength=done)
+        _, column, times = np.unique(elements, return_inverse=True, return_counts=True)
+        common = times[column] > 1
+        number = (np.cumsum(times > 1) - 1)[column[common]]
+        order = np.argsort(number, kind="stable")
+        number, text, weight = number[order], text[common][order], weight[common][order]
+        shared = np.zeros((done, done))
+        for begin in range(0, int(number[-1]) + 1 if len(number) else 0, 4096):
+            part = slice(*np.searchsorted(number, [begin, begin + 4096]))
+            table = np.zeros((done, 4096))
+            table[text[part], number[part] - begin] = np.sqrt(weight[part])
+            shared += table @ table.T
+        ids, roots = rows.column("id").to_numpy(), rows.column("root").to_numpy()
+        near = shared >= (similarity - 1e-9) * (total[:, None] + total[None, :] - shared)
+        a, b = np.nonzero(near & (roots[:, None] < roots[None, :]))
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return run
+
+
+def _linked_in_buckets(labelled: DataFrame, texts: DataFrame, weights, similarity: float) -> DataFrame:
+    """All links (a, b) between texts of one bucket that have different roots so far.
+
+    A large bucket is dealt into sides, and every two sides meet in a group of their own.
+    """
+    sizes = labelled.groupBy("band").agg(F.ceil(F.count("*") / _SIDE).cast("int").alias("sides"))
+    own = F.pmod(F.xxhash64("id"), F.col("sides")).cast("int")
+    dealt = labelled.join(sizes, "band").withColumn("own", own)
+    dealt = dealt.select("id", "root", "band", "own", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
+    rows = dealt.select("id", "root", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(texts, "id")
+    return rows.groupBy("band", "low", "high").applyInArrow(_compare_all(weights, similarity), "a long, b long").distinct()
+
+
 def near_copies(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id column, class_id) of every document; near copies share the smallest id of their group.
 
@@ -193,9 +240,7 @@ def near_copies(documents: DataFrame, similarity: float = 0.8, id_column: str =
         # Buckets whose texts are all in one group are done.
         open_ = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
         labelled = stored(labelled.join(open_, "band"), "open-buckets")
-    other = labelled.select("band", F.col("id").alias("leader"), F.col("root").alias("leader_root"))
-    rest = labelled.join(other, "band").where("root > leader_root").select("leader", "id").distinct()
-    roots = components(links.union(_linked(rest, near, weights, similarity)))
+    roots = components(links.union(_linked_in_buckets(labelled, near, weights, similarity)))
 
     classes = distinct.join(roots, "id", "left").select("digest", "check", F.coalesce("root", "id").alias("class_id"))
     own = signed.select("id", "digest", "check").join(classes, ["digest", "check"]).select("id", "class_id")

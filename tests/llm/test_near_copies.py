@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from snapwright.llm import near_copies as module
 from snapwright.llm.components import components
 from snapwright.llm.near_copies import counted_shingles, near_copies, samples, weighted_jaccard
 
@@ -33,7 +34,9 @@ def smallest_of_group(texts, similarity):
     return {i: find(i) for i in counts}
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("side", [256, 2])
+def test_groups_equal_all_pairs(spark, monkeypatch, side):
+    monkeypatch.setattr(module, "_SIDE", side)
     draw = random.Random(11)
     word = lambda: "".join(draw.choices("abcdefgh", k=4))
     texts = []
