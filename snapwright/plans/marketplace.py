@@ -96,16 +96,24 @@ def trusted(lines: DataFrame, win: DataFrame, date: dt.date | str | None = None)
 
     ``lines`` is distinct and the join is many-to-one, so the result is
     distinct without a second aggregation over the nested shipment column.
-    The join shuffles both sides on order_id; adaptive execution splits a hot
-    order's partition on the lines side.
     """
     header = win.select(
         "order_id", "customer_id", "ordered_at", "shipments", "payment_status", "order_status", "updated_at"
     )
-    joined = lines.where(F.col("seller_id").isNotNull()).join(header, "order_id", "inner")
+    joined = join_current(lines.where(F.col("seller_id").isNotNull()), header)
     return stamp_processing_date(joined, date).select(*TRUSTED_COLUMNS)
 
 
+def join_current(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Lines next to the one row of ``current`` for their order.
+
+    Adaptive execution splits the lines of a hot order only where both sides are shuffled for
+    the join. Winners are already partitioned by order id; the hash as a second key has them shuffled.
+    """
+    key = F.xxhash64("order_id")
+    return lines.withColumn("order_hash", key).join(current.withColumn("order_hash", key), ["order_id", "order_hash"]).drop("order_hash")
+
+
 def current_lines(win: DataFrame, keep: list[str], with_seller: bool = False) -> DataFrame:
     """Distinct items of each order's winning snapshot, next to ``keep`` columns.
 
@@ -242,14 +250,14 @@ def lines_with_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line next to its order's current header."""
     snaps = snapshot_log(spark, folder)
     header = orders(winners(snaps)).select("order_id", "customer_id", "ordered_at", "payment_status", "order_status", "updated_at")
-    return products(snaps).join(header, "order_id", "inner").select(*PRODUCTS_COLUMNS, *ORDERS_COLUMNS[1:])
+    return join_current(products(snaps), header).select(*PRODUCTS_COLUMNS, *ORDERS_COLUMNS[1:])
 
 
 def lines_with_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line next to its order's whole current shipment list."""
     snaps = snapshot_log(spark, folder)
     ships = winners(snaps).select("order_id", "shipments")
-    return products(snaps).join(ships, "order_id", "inner").select(*PRODUCTS_COLUMNS, "shipments")
+    return join_current(products(snaps), ships).select(*PRODUCTS_COLUMNS, "shipments")
 
 
 def stamped_orders(spark: SparkSession, folder: str, date: dt.date | str | None = None) -> DataFrame:
