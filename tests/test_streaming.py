@@ -213,6 +213,20 @@ def test_arrival_lag_emits_every_hour_once(spark, workdir):
     assert len({r[0] for r in got}) == len(got)
 
 
+def test_arrival_lag_counts_rows_that_arrive_after_later_hours(spark, workdir):
+    log = os.path.join(workdir, "log")
+    hours = [(1, 1), (5,), (9,), (3,), (9,)]
+    for i, batch in enumerate(hours):
+        rows = [snap(received_at=dt.datetime(2024, 1, 1, hour, 30, tzinfo=dt.timezone.utc)) for hour in batch]
+        part = os.path.join(log, f"part={i}")
+        spark.createDataFrame(rows, RAW_SNAPSHOT).coalesce(1).write.parquet(part)
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.utime(os.path.join(part, name), (BASE + i, BASE + i))
+    got = ss.arrival_lag(spark, log, JobLayout(os.path.join(workdir, "lake"), "lag"), 1)
+    assert {r.hour_start.hour: r.snapshots for r in got.collect()} == {1: 2, 3: 1, 5: 1, 9: 2}
+
+
 def test_a_batch_rewrites_only_the_buckets_it_touches(spark, workdir):
     from snapwright.streaming.buckets import BucketedState
 
