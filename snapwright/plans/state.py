@@ -31,15 +31,40 @@ def merge_state(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Orders absent from the batch keep their stored row; rows with a null order
     id are ignored.
     """
-    cand = (
-        stored.select(*STATE_COLUMNS)
-        .unionByName(batch.select(*STATE_COLUMNS))
-        .where(F.col("order_id").isNotNull())
-        .withColumn("version", parse_instant("updated_at"))
-    )
+    return _winning_rows(stored.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS)))
+
+
+def _winning_rows(rows: DataFrame) -> DataFrame:
+    """One row per order: the winner among rows with the state's columns."""
+    cand = rows.where(F.col("order_id").isNotNull()).withColumn("version", parse_instant("updated_at"))
     return latest_per_key(cand, ["order_id"], snapshot_rank(columns=STATE_CANONICAL)).select(*STATE_COLUMNS)
 
 
+def state_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """What merging ``batch`` changes: the new row of every order that is new or differs from its stored row.
+
+    ``change`` is insert or update; an update also has the status and version text it replaces.
+    Applied to the stored state, the rows give the merged state.
+    """
+    row = F.struct(*STATE_COLUMNS)
+    new = merge_state(stored, batch).select("order_id", row.alias("new"))
+    old = _winning_rows(stored.select(*STATE_COLUMNS)).select("order_id", row.alias("old"))
+    changed = new.join(old, "order_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    return changed.select(
+        "order_id",
+        F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        *[F.col("new")[c].alias(c) for c in STATE_COLUMNS if c != "order_id"],
+        F.col("old.order_status").alias("old_order_status"),
+        F.col("old.updated_at").alias("old_updated_at"),
+    )
+
+
+def order_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What the snapshot log changes in the stored order state, for copies that follow it."""
+    use_required_conf(spark)
+    return state_changes(order_state(spark, folder), snapshot_log(spark, folder))
+
+
 def write_state_version(spark: SparkSession, state: DataFrame, base: str, version: str) -> DataFrame:
     """Write a new state version next to the previous ones and read it back.
 
@@ -133,6 +158,13 @@ r AS (
   FROM c)
 SELECT {_STATE_SQL_COLUMNS} FROM r WHERE rn = 1"""
 
+_VALUES = "customer_id, {0}.ordered_at, {0}.payment_status, {0}.order_status, {0}.updated_at, {0}.shipments"
+ORDER_CHANGE_FEED_SQL = f"""WITH merged AS ({ORDER_STATE_MERGE_SQL})
+SELECT m.order_id, CASE WHEN s.order_id IS NULL THEN 'insert' ELSE 'update' END AS change, m.{_VALUES.format("m")},
+       s.order_status AS old_order_status, s.updated_at AS old_updated_at
+FROM merged m LEFT JOIN order_state s ON s.order_id = m.order_id
+WHERE m.order_id IS NOT NULL AND (s.order_id IS NULL OR row(m.{_VALUES.format("m")}) IS DISTINCT FROM row(s.{_VALUES.format("s")}))"""
+
 BATCH_REPLAY_STATE_SQL = f"""WITH c AS (
   SELECT *, floor((epoch_us(received_at) - epoch_us(TIMESTAMPTZ '2023-01-01 00:00:00+00')) / 86400000000) AS batch,
          {duckdb_instant('updated_at')} AS version, coalesce(len(shipments), 0) AS n_ship,
