@@ -388,11 +388,13 @@ def sku_catalog(spark: SparkSession, folder: str) -> DataFrame:
         .select("order_id", "v", "i.sku", "i.item_name", "i.seller_id")
         .where(F.col("sku").isNotNull())
     )
-    return items.groupBy("sku").agg(
-        _latest_name("item_name", "v").alias("item_name"),
-        F.count_distinct("seller_id").alias("sellers"),
-        F.count_distinct("order_id").alias("orders"),
+    # Two plain aggregations each; distinct counts side by side would copy every row, names included.
+    best = F.max(F.struct(F.col("item_name").isNotNull().alias("has"), F.col("v"), F.col("item_name").alias("n")))
+    orders = items.groupBy("sku", "order_id").agg(best.alias("best")).groupBy("sku").agg(
+        F.max("best")["n"].alias("item_name"), F.count(F.lit(1)).alias("orders")
     )
+    sellers = items.select("sku", "seller_id").distinct().groupBy("sku").agg(F.count("seller_id").alias("sellers"))
+    return orders.join(sellers, "sku").select("sku", "item_name", "sellers", "orders")
 
 
 def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
