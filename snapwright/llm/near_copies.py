@@ -34,6 +34,9 @@ _ROUNDS = 2
 #: Texts of one bucket that are compared side by side.
 _SIDE = 256
 _SPREAD = 16
+#: Bits of the filter that keeps texts without a partner out of the shuffle: 8 MB for any corpus.
+_FILTER_BITS = 1 << 26
+_BITMAP = 1 << 15
 _ID = np.uint64((1 << 44) - 1)
 _SIGNED = "id long, digest long, check long, bands array<long>"
 
@@ -202,6 +205,20 @@ def _linked_in_buckets(labelled: DataFrame, texts: DataFrame, weights, similarit
     return rows.groupBy("band", "low", "high").applyInArrow(_compare_all(weights, similarity), "a long, b long").distinct()
 
 
+def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with one of the distinct ids.
+
+    A bitmap of hashed ids, of one size for any corpus, goes to every task first, so that most other texts are not shuffled.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS))
+    place = slot % _BITMAP
+    part = F.floor(slot / _BITMAP).alias("part")
+    bitmaps = ids.groupBy(part).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    likely = texts.select("*", part).join(F.broadcast(bitmaps), "part").where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return likely.select(*texts.columns).join(ids, "id")
+
+
 def near_copies(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id column, class_id) of every document; near copies share the smallest id of their group.
 
@@ -225,7 +242,7 @@ def near_copies(documents: DataFrame, similarity: float = 0.8, id_column: str =
     # A text that copies were made from meets more of them than they meet of each other.
     central = members.groupBy("id").agg(F.sum("n").alias("central"))
     members = stored(members.drop("n").join(central, "id"), "ranked-buckets")
-    near = stored(texts.join(members.select("id").distinct(), "id"), "near-texts")
+    near = stored(_with_ids(texts, members.select("id").distinct()), "near-texts")
 
     links = spark.createDataFrame([], "a long, b long")
     labelled = members.withColumn("root", F.col("id"))
@@ -236,7 +253,9 @@ def near_copies(documents: DataFrame, similarity: float = 0.8, id_column: str =
         pairs = labelled.join(leaders, "band").where("root <> leader_root").select("leader", "id").distinct()
         links = stored(links.union(_linked(pairs, near, weights, similarity)), "near-links")
         roots = components(links)
-        labelled = members.join(roots, "id", "left").select("id", "band", "central", F.coalesce("root", "id").alias("root"))
+        # A leader has met every text of its bucket, so the bucket goes on without it.
+        rest = labelled.drop("root").join(leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti")
+        labelled = rest.join(roots, "id", "left").select("id", "band", "central", F.coalesce("root", "id").alias("root"))
         # Buckets whose texts are all in one group are done.
         open_ = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
         labelled = stored(labelled.join(open_, "band"), "open-buckets")
