@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapwright.session import run_dir
 from snapwright.sources import landing
 from snapwright.sources.landing import RecordSchema
 from snapwright.sources.tables import snapshot_files
@@ -24,9 +25,14 @@ def json_decode_nested(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot be published: malformed, wrongly typed, or without an order id."""
+    """Records that cannot be published: malformed, wrongly typed, or without an order id.
+
+    They are written with their raw text to a rejects table first, so that they can be repaired and sent again.
+    """
     dec = landing.decode_records(landing.split_records(snapshot_files(spark, folder)))
-    return landing.reject_reasons(dec).select("file_name", "record_no", "reason")
+    rejects = run_dir(spark, "rejects")
+    landing.reject_reasons(dec).write.parquet(rejects)
+    return spark.read.parquet(rejects).select("file_name", "record_no", "reason")
 
 
 def custom_schema_decode(spark: SparkSession, folder: str, fields=None) -> DataFrame:

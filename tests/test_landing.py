@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import duckdb
 
@@ -127,3 +128,12 @@ def test_values_of_another_kind_are_rejected(spark):
     bad = ['{"txt_detl_idt_pedi_pgto": 5}', '{"txt_detl_idt_pedi_pgto": {"x": 1}}', item % ("7", "2"), item % ('"7"', '"NaN"')]
     rows = landing.decode_records(landing.split_records(_files(spark, good + bad))).orderBy("file_name").collect()
     assert [r.reason for r in rows] == [None] * len(good) + ["type"] * len(bad)
+
+
+def test_rejects_are_stored_with_their_raw_text(spark, sf0001):
+    listed = intake.reject_quarantine(spark, sf0001)
+    (folder,) = {os.path.dirname(path) for path in listed.inputFiles()}
+    stored = spark.read.parquet(folder)
+    assert listed.columns == ["file_name", "record_no", "reason"]
+    assert stored.count() == listed.count() > 0
+    assert stored.where("text is null").count() == 0
