@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from snapwright.llm.words import blocks
 from snapwright.session import run_dir
 
-#: Digits, letters a to z and every character outside ASCII.
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_SEPARATOR = "\n"
+#: Ends a text. UTF-8 never uses this byte.
+_END = b"\xff"
+#: Digits, letters a to z and all characters outside ASCII; or the end of a text.
+_WORD = re.compile(rb"[0-9a-z\x80-\xfe]+|\xff")
 _WEIGHTS = "id long, n_words long, n_features long, weight long"
 
 
@@ -36,22 +37,22 @@ def features(texts: list[str], longest: int, buckets: int) -> tuple[np.ndarray,
 
     Features are all runs of 1 to ``longest`` words of one text, joined by one space. Only A-Z are lower-cased.
     """
-    sizes = np.fromiter((len(text.encode()) + 1 for text in texts), np.int64, len(texts))
-    offsets = np.cumsum(sizes) - sizes
-    starts, words = [], []
-    for found in _WORD.finditer(_SEPARATOR.join(texts).encode().lower()):
-        starts.append(found.start())
-        words.append(found.group())
-    text = np.searchsorted(offsets, np.array(starts, np.int64), side="right") - 1
-    checksums = list(map(zlib.crc32, words))
-    owners, hashed = [text], [np.array(checksums, np.int64) % buckets]
+    words = _WORD.findall(_END.join([*(text.encode() for text in texts), b""]).lower())
+    checksums = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    alike = np.flatnonzero(checksums == zlib.crc32(_END))
+    ends = np.array([i for i in alike.tolist() if words[i] == _END], np.int64)
+    text = np.searchsorted(ends, np.arange(len(words)))
+    is_word = np.ones(len(words), bool)
+    is_word[ends] = False
+    owners, hashed = [text[is_word]], [checksums[is_word] % buckets]
     for length in range(2, longest + 1):
         # A checksum goes on from that of the run that is one word shorter.
-        checksums = [zlib.crc32(b" " + word, before) for word, before in zip(words[length - 1 :], checksums)]
-        inside = text[length - 1 :] == text[: len(checksums)]
+        checksums = np.fromiter((zlib.crc32(b" " + word, before) for word, before in zip(words[length - 1 :], checksums.tolist())), np.int64)
+        # A run that holds the end of a text crosses into the next one, or stops at the end itself.
+        inside = (text[length - 1 :] == text[: len(checksums)]) & is_word[length - 1 :]
         owners.append(text[: len(checksums)][inside])
-        hashed.append(np.array(checksums, np.int64)[inside] % buckets)
-    return text, np.concatenate(owners), np.concatenate(hashed)
+        hashed.append(checksums[inside] % buckets)
+    return owners[0], np.concatenate(owners), np.concatenate(hashed)
 
 
 def bucket_counts(texts: DataFrame, longest: int, buckets: int) -> np.ndarray:

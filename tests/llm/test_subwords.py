@@ -33,6 +33,13 @@ def test_ids_and_decoded_text_equal_the_library(library):
         assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_european_letters_equal_the_library(library):
+    codec, draw = SubwordCodec(FILE), random.Random(14)
+    letters = [*map(chr, range(0x530)), *map(chr, range(0x1E00, 0x2070)), *map(chr, range(0x20A0, 0x20B1))]
+    for text in [*letters, *("".join(draw.choices(letters, k=9)) for _ in range(5_000))]:
+        assert codec.encode(text) == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_long_words_equal_the_library(library):
     draw = random.Random(12)
     for length in (254, 255, 256, 257, 5_000):
