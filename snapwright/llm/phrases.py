@@ -33,7 +33,7 @@ from snapwright.session import run_dir
 _PART = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
 _ENDS = frozenset(b".,;:!?\n\x0b\x0c\r")
 #: Words that a task holds before it counts them.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 #: Bits of the bitmap of frequent words or pairs, 16 MB; a prime spreads the keys.
 _BITS = 134_217_689
 
