@@ -7,9 +7,9 @@ under one root never share a checkpoint, a raw log, state or a table::
     <root>/landed/<job>/batch=<id>      lossless copy of every landing file
     <root>/raw/<job>/batch=<id>         decoded records, JSON Lines, one folder per batch
     <root>/rejects/<job>/batch=<id>     rejected records with their raw text
-    <root>/state/<job>/<kind>/v=<id>    versioned state, one folder per batch
-    <root>/<output>/<job>/<table>       orders, products, sellers, shipments
-    <root>/trusted/<job>                wide table, partitioned by processing_date
+    <root>/state/<job>/                 state that the tables are computed from
+    <root>/<output>/<job>/              published tables
+    <root>/trusted/<job>                main output of a user's model, partitioned by processing_date
 
 The root may be any Hadoop file system URI (``s3a://``, ``hdfs://``,
 ``file:/``); its credentials and endpoint come from the session's
@@ -114,8 +114,8 @@ def write_raw_batch(df: DataFrame, base: str, batch_id: int) -> None:
     )
 
 
-def read_raw_log(spark: SparkSession, base: str, schema: T.StructType | None = RAW_SNAPSHOT) -> DataFrame:
-    """The whole raw log as one batch DataFrame.
+def read_raw_log(spark: SparkSession, base: str | list[str], schema: T.StructType | None = RAW_SNAPSHOT) -> DataFrame:
+    """The whole raw log, or the given batches of it, as one batch DataFrame.
 
     The declared schema is used by default, so a field that is null, or a list
     that is empty, in every record keeps its type. ``schema=None`` infers the

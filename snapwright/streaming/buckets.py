@@ -16,7 +16,6 @@ removed once the two newest manifests no longer refer to them.
 from __future__ import annotations
 
 import json
-import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,29 +113,6 @@ class BucketedState:
         body = {kind: {str(b): v for b, v in sorted(m.items())} for kind, m in manifest.items()}
         storage.write_text(self.spark, f"{self._manifest_dir()}/v={batch_id}.json", json.dumps({"buckets": self.buckets, **body}))
 
-    def stored_buckets(self) -> int | None:
-        """Bucket count of the stored state, or None when there is none."""
-        committed = self.committed()
-        if not committed:
-            return None
-        return json.loads(storage.read_text(self.spark, f"{self._manifest_dir()}/v={committed[-1]}.json")).get("buckets")
-
-    def replace(self, tables: dict[str, DataFrame]) -> dict[str, dict[int, int]]:
-        """Replace the whole state by ``tables`` (by kind, with a bucket column).
-
-        The version gets a negative number, which no micro-batch has. The two newest manifests
-        then point to it, so that the next batch builds on it, and so does a replay of the last one:
-        merging a batch that the new state already holds changes nothing.
-        """
-        version = -time.time_ns() // 1000
-        everything = list(range(self.buckets))
-        for kind, table in tables.items():
-            self.write(kind, table, version, everything)
-        manifest = {kind: dict.fromkeys(everything, version) for kind in self.kinds}
-        for batch_id in self.committed()[-2:] or [-1]:
-            self._write_manifest(batch_id, manifest)
-        return manifest
-
     def _drop_unreferenced(self) -> None:
         recent = self.committed()[-2:]
         referenced = set(recent)
@@ -149,16 +125,15 @@ class BucketedState:
             self._written.discard(old)
 
 
-def publish_buckets(df: DataFrame, path: str, full: bool, date_column: str | None = None) -> None:
-    """Write a published table partitioned by bucket (and date).
+def publish_buckets(df: DataFrame, path: str, full: bool) -> None:
+    """Write a published table partitioned by bucket.
 
     A full publish replaces the whole table; otherwise only the partitions
     present in ``df`` are replaced (dynamic overwrite) and the rest stay.
     """
-    cols = [date_column, BUCKET] if date_column else [BUCKET]
     (
-        df.repartition(*cols).write.mode("overwrite")
+        df.repartition(BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if full else "dynamic")
-        .partitionBy(*cols)
+        .partitionBy(BUCKET)
         .parquet(path)
     )

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from snapwright.plans import marketplace as m
 from snapwright.plans import reports
+from snapwright.plans.rebuild import read_published, rebuild
 from snapwright.sources import lake
 from snapwright.sources.landing import decoded_snapshots
 from snapwright.sources.lake import JobLayout
 from snapwright.sources.schema import RAW_SNAPSHOT
 from snapwright.streaming import ingest as ing
 from snapwright.streaming import snapshot_streams as ss
+from snapwright.streaming.tables import JobTables, parts_to_merge
 from tests.rows import item, shipment, snap
 
 BASE = 1_700_000_000
@@ -93,7 +95,7 @@ def test_stream_equals_batch_over_decoded_records(spark, workdir):
     decoded = decoded_snapshots(_files_df(spark))
     want = m.trusted(m.products(decoded), m.winners(decoded), "2024-06-01")
     assert _sorted(trusted) == _sorted(want)
-    published = {n: lake.read_table(spark, layout.table(n), n) for n in ("orders", "shipments", "products", "sellers")}
+    published = read_published(spark, layout)
     assert _sorted(published["orders"]) == _sorted(m.orders(m.winners(decoded)))
     assert _sorted(published["sellers"]) == _sorted(m.sellers(m.products(decoded)))
     orders = {r.order_id: r.order_status for r in published["orders"].collect()}
@@ -124,7 +126,8 @@ class Stop(Exception):
     """Raised on purpose to stop the stream between two writes."""
 
 
-def test_restart_between_table_writes_matches_an_uninterrupted_run(spark, workdir):
+@pytest.mark.parametrize("step,batch", [("raw", 2), ("tables", 2), ("winners", 0), ("products", 0), ("trusted", 0), ("tables", 0)])
+def test_restart_between_table_writes_matches_an_uninterrupted_run(spark, workdir, step, batch):
     land = _landing(workdir)
     clean = JobLayout(os.path.join(workdir, "clean"), "orders")
     ing.ingest(spark, land, clean, files_per_trigger=2, date="2024-06-01")
@@ -132,20 +135,18 @@ def test_restart_between_table_writes_matches_an_uninterrupted_run(spark, workdi
     broken = JobLayout(os.path.join(workdir, "broken"), "orders")
     fired = []
 
-    def stop(step, batch_id):
-        if step == "products" and batch_id == 2 and not fired:
+    def stop(name, batch_id):
+        if (name, batch_id) == (step, batch) and not fired:
             fired.append(batch_id)
             raise Stop("stopped on purpose")
 
     q = ing.start_ingest(spark, land, broken, files_per_trigger=2, date="2024-06-01", on_step=stop)
     with pytest.raises(Exception):
         q.awaitTermination()
-    assert fired == [2]
+    assert fired == [batch]
     ing.start_ingest(spark, land, broken, files_per_trigger=2, date="2024-06-01").awaitTermination()
     for name in ("orders", "shipments", "products", "sellers", "trusted"):
-        assert _sorted(lake.read_table(spark, broken.table(name), name)) == _sorted(
-            lake.read_table(spark, clean.table(name), name)
-        )
+        assert _sorted(read_published(spark, broken)[name]) == _sorted(read_published(spark, clean)[name])
     raw = ing.read_raw_batches(spark, broken)
     assert raw.count() == raw.select("source_file", "record_no").distinct().count() == 7
 
@@ -227,19 +228,51 @@ def test_arrival_lag_counts_rows_that_arrive_after_later_hours(spark, workdir):
     assert {r.hour_start.hour: r.snapshots for r in got.collect()} == {1: 2, 3: 1, 5: 1, 9: 2}
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, workdir):
-    from snapwright.streaming.buckets import BucketedState
+def _written(root):
+    return {path: os.path.getsize(path) for folder, _, names in os.walk(root) for name in names if name.endswith((".parquet", ".json")) for path in [os.path.join(folder, name)]}
 
+
+def test_a_batch_writes_its_own_records_only(spark, workdir):
+    root, layout = os.path.join(workdir, "inbox"), JobLayout(os.path.join(workdir, "lake"), "orders")
+    os.makedirs(root)
+    sizes = []
+    for turn, orders in enumerate([range(2_000), [1], [2]]):
+        with open(f"{root}/{turn}.json", "w", encoding="utf-8") as fh:
+            fh.write(json.dumps([_wire(f"O{i}", f"2024-01-0{turn + 1}T00:00:00Z", "PAID") for i in orders]))
+        before = _written(layout.root)
+        ing.start_ingest(spark, root, layout).awaitTermination()
+        sizes.append(sum(size for path, size in _written(layout.root).items() if path not in before))
+        assert read_published(spark, layout)["orders"].count() == 2_000
+    assert max(sizes[1:]) < sizes[0] / 10
+
+
+def test_merged_parts_give_the_tables_of_one_run(spark, workdir):
     land = _landing(workdir)
     layout = JobLayout(os.path.join(workdir, "lake"), "orders")
-    ing.start_ingest(spark, land, layout, files_per_trigger=1, buckets=16).awaitTermination()
-    state = BucketedState(spark, layout.state("orders"), {"winners": (None, ["order_id"])}, 16)
-    final = state.manifest(state.committed()[-1])["winners"]
-    # Orders O1, O2 and O4 were last changed by different batches; each bucket keeps its own version.
-    assert len(set(final.values())) > 1
-    # Published tables hold exactly one row per order although only touched buckets were replaced.
-    orders = lake.read_table(spark, layout.table("orders"), "orders")
-    assert orders.count() == orders.select("order_id").distinct().count() == 3
+    tables = JobTables(spark, layout, most_parts=2)
+    ing.start_ingest(spark, land, layout, files_per_trigger=1, refresh=False).awaitTermination()
+    decoded = decoded_snapshots(_files_df(spark))
+    for batch in (0, 1, 5, 7, 7, 1):  # a batch may come again
+        tables.add_batch(batch, 1, "2024-06-01")
+        assert len(tables.current().parts) <= 2
+    want = {"orders": m.orders(m.winners(decoded)), "shipments": m.shipments(m.winners(decoded)), "products": m.products(decoded),
+            "sellers": m.sellers(m.products(decoded)), "trusted": m.trusted(m.products(decoded), m.winners(decoded), "2024-06-01")}
+    for _ in range(2):
+        assert {name: _sorted(table) for name, table in tables.read().items()} == {name: _sorted(table) for name, table in want.items()}
+        tables.store()
+
+
+def test_only_parts_of_about_one_size_are_merged():
+    rows, written = [], 0
+    for _ in range(2_000):
+        rows.append(1)
+        count = parts_to_merge(rows, 20)
+        if count:
+            rows[-count:] = [sum(rows[-count:])]
+            written += rows[-1]
+        assert len(rows) <= 20
+    assert sum(rows) == 2_000
+    assert written <= 5 * 2_000
 
 
 def test_job_entry_passes_storage_settings_and_scopes_paths(spark, workdir):
@@ -256,7 +289,7 @@ def test_job_entry_passes_storage_settings_and_scopes_paths(spark, workdir):
     query.awaitTermination()
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     assert hadoop.get("fs.s3a.endpoint") == conf["fs.s3a.endpoint"]
-    assert lake.read_table(spark, JobLayout(root, "marketplace").table("orders"), "orders").count() == 3
+    assert read_published(spark, JobLayout(root, "marketplace"))["orders"].count() == 3
 
 
 def test_continuous_run_keeps_tables_current_until_stopped(spark, workdir):
@@ -266,7 +299,7 @@ def test_continuous_run_keeps_tables_current_until_stopped(spark, workdir):
     try:
         query.processAllAvailable()
         assert query.isActive
-        assert lake.read_table(spark, layout.table("orders"), "orders").count() == 3
+        assert read_published(spark, layout)["orders"].count() == 3
     finally:
         query.stop()
     assert not query.isActive
@@ -286,13 +319,11 @@ def test_input_pattern_gives_the_tables_of_the_folder(spark, workdir, files_per_
     landed = spark.read.parquet(*[f"{layout.landed}/{d}" for d in os.listdir(layout.landed) if d.startswith("batch=")])
     names = {f for f in os.listdir(root) if f.endswith(".json")}
     assert {r.file_name: r.payload == "" for r in landed.collect()} == {f: f == "2.json" for f in names}
-    orders = lake.read_table(spark, layout.table("orders"), "orders")
+    orders = read_published(spark, layout)["orders"]
     assert {r.order_id for r in orders.collect()} == {f"O{f[:-5]}" for f in names - {"2.json"}}
 
 
 def test_rebuilding_a_live_job_loses_no_order(spark, workdir):
-    from snapwright.plans.rebuild import read_published, rebuild
-
     root, layout = os.path.join(workdir, "inbox"), JobLayout(os.path.join(workdir, "lake"), "live")
     os.makedirs(root)
 
@@ -314,6 +345,20 @@ def test_rebuilding_a_live_job_loses_no_order(spark, workdir):
         tables = read_published(spark, layout)
         assert {r.order_id: r.order_status for r in tables["orders"].collect()} == {f"O{i}": status if i == 1 else "PAID" for i in range(5)}
         assert all(tables[name].select("order_id").distinct().count() == 5 for name in ("shipments", "products", "trusted"))
-    with pytest.raises(Exception, match="buckets"):
-        land("c", _wire("O9", "2024-02-01T00:00:00Z", "PAID"))
-        ing.ingest(spark, root, layout, buckets=4)
+
+
+def test_a_rebuild_that_stops_between_two_writes_changes_nothing(spark, workdir):
+    land, layout = _landing(workdir), JobLayout(os.path.join(workdir, "lake"), "orders")
+    ing.ingest(spark, land, layout, files_per_trigger=3, date="2024-06-01")
+    before = {name: _sorted(table) for name, table in read_published(spark, layout).items()}
+    raw = ing.read_raw(spark, layout)
+    for step in ("winners", "lines", "orders", "shipments", "products", "sellers", "trusted"):
+        def stop(name, step=step):
+            if name == step:
+                raise Stop("stopped on purpose")
+
+        with pytest.raises(Stop):
+            JobTables(spark, layout, on_write=stop).rebuild(raw.where("order_id = 'O1'"), "2024-06-02")
+        assert {name: _sorted(table) for name, table in read_published(spark, layout).items()} == before
+    rebuild(spark, raw, layout, "2024-06-01")
+    assert {name: _sorted(table) for name, table in read_published(spark, layout).items()} == before
