@@ -34,10 +34,6 @@ def _keyed(snaps: DataFrame) -> DataFrame:
     return snaps.where(F.col("order_id").isNotNull())
 
 
-def _sum_long(c: Column) -> Column:
-    return F.coalesce(F.sum(F.coalesce(c, F.lit(0))), F.lit(0)).cast("long")
-
-
 def _content() -> Column:
     """The eight snapshot columns as one comparable value (nested lists by position)."""
     return F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS])
@@ -179,11 +175,12 @@ def unshipped_quantity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def heavy_hitter_skus(spark: SparkSession, folder: str, k: int = 20, share: float = 0.01) -> DataFrame:
-    """Best-selling products by units over current lines: up to k skus holding at least ``share`` of all units.
+def heavy_hitter_skus(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Best-selling products by units over current lines: all skus with at least ``share`` of all units.
 
     Units per sku come from one aggregation with map-side combining, so the
     counts are exact; the total is a scalar subquery, not a driver round trip.
+    Without units in total there are no rows.
     """
     win = winners(snapshot_log(spark, folder))
     units = (
@@ -193,11 +190,7 @@ def heavy_hitter_skus(spark: SparkSession, folder: str, k: int = 20, share: floa
         .agg(F.sum("q").cast("long").alias("units_est"))
     )
     total = units.select(F.sum("units_est")).scalar()
-    return (
-        units.where(F.col("sku").isNotNull() & (F.col("units_est") >= F.lit(share) * total))
-        .orderBy(F.col("units_est").desc(), F.col("sku"))
-        .limit(k)
-    )
+    return units.where(F.col("sku").isNotNull() & (total > 0) & (F.col("units_est") >= F.lit(share) * total))
 
 
 # ---------------------------------------------------------------------------

@@ -11,8 +11,6 @@ same positions, so a struct cast renames a decoded record without copying it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Wire name -> published name and type, per level, in wire order.
@@ -110,18 +108,3 @@ RAW_SNAPSHOT = T.StructType(
 )
 
 STATE = T.StructType([SNAPSHOT[c] for c in ORDERS_COLUMNS] + [SNAPSHOT["shipments"]])
-
-
-def rename_wire(record: Column) -> Column:
-    """Cast a decoded wire record to the published names (positional struct cast)."""
-    return record.cast(SNAPSHOT)
-
-
-def parse_schema(schema) -> T.StructType:
-    """Accept a StructType or a DDL string such as ``"a string, b bigint"``."""
-    if isinstance(schema, T.StructType):
-        return schema
-    if isinstance(schema, str):
-        return T._parse_datatype_string(schema)
-    raise TypeError(f"schema must be a StructType or a DDL string, not {type(schema).__name__}")
-

@@ -28,9 +28,10 @@ from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapwright.functions import snapshot_rank
+from snapwright.functions import list_size, normalize_status, snapshot_rank
 from snapwright.operators import latest_per_key
 from snapwright.plans import marketplace as m
 from snapwright.sources import lake, storage
@@ -191,6 +192,10 @@ class JobTables:
         names = (*lake.ANALYTICS_TABLES, "trusted")
         return None if stored is None else {name: f"{self.layout.table(f'v={stored}')}/{name}" for name in names}
 
+    def winners(self) -> DataFrame:
+        """The whole winning snapshot of every order, with its parsed version."""
+        return self._state(self.current().parts)[0]
+
     def read(self) -> dict[str, DataFrame]:
         """The five tables with every batch so far."""
         paths = self.paths()
@@ -198,3 +203,28 @@ class JobTables:
             return {name: lake.read_table(self.spark, path, name) for name, path in paths.items()}
         entry = self.current()
         return self._tables(*self._state(entry.parts), entry.date)
+
+
+def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows, orders, delivered rows, shipment entries and processing date; null where it lacks the column."""
+    measures = {
+        "orders": ("order_id", F.count_distinct("order_id")),
+        "delivered": ("order_status", F.count_if(normalize_status("order_status") == "DELIVERED")),
+        "shipment_entries": ("shipments", F.coalesce(F.sum(list_size("shipments").cast("long")), F.lit(0))),
+        "processing_date": ("processing_date", F.max("processing_date")),
+    }
+    parts = []
+    for name, table in tables.items():
+        found = [how if column in table.columns else F.lit(None) for column, how in measures.values()]
+        kinds = ["date" if measure == "processing_date" else "long" for measure in measures]
+        values = [value.cast(kind).alias(measure) for value, kind, measure in zip(found, kinds, measures, strict=True)]
+        parts.append(table.agg(F.count(F.lit(1)).alias("rows"), *values).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def order_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """Published tables side by side: each order's header, number of shipments, lines, and lines of the wide table."""
+    count = lambda name, column: tables[name].groupBy("order_id").agg(F.count(F.lit(1)).alias(column))
+    shipments = tables["shipments"].select("order_id", list_size("shipments").cast("int").alias("shipment_count"))
+    rows = tables["orders"].select("order_id", "customer_id", "order_status", "updated_at").join(shipments, "order_id", "left")
+    return rows.join(count("products", "lines"), "order_id", "left").join(count("trusted", "trusted_lines"), "order_id", "left").fillna(0, ["lines", "trusted_lines"])
