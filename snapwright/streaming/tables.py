@@ -83,11 +83,13 @@ def parts_to_merge(rows: list[int], most: int) -> int:
 
 
 class JobTables:
-    def __init__(self, spark: SparkSession, layout: JobLayout, most_parts: int = MOST_PARTS, on_write: Callable[[str], None] = lambda name: None):
+    def __init__(self, spark: SparkSession, layout: JobLayout, most_parts: int = MOST_PARTS, on_write: Callable[[str], None] = lambda name: None,
+                 store_tables: bool = True):
         self.spark = spark
         self.layout = layout
         self.most_parts = most_parts
         self.on_write = on_write
+        self.store_tables = store_tables  # without, only the state is kept
         self._made: list[tuple[int, str]] = []
 
     # -- the table log ------------------------------------------------------
@@ -161,7 +163,7 @@ class JobTables:
         parts = (*(part for part in before.parts if part != Part(batch, part.rows, True)), Part(batch, rows, True))
         entry = Entry(before.number + 1, max(batch, before.batch), str(date), parts)
         count = parts_to_merge([part.rows for part in parts], self.most_parts)
-        if count == len(parts) or not before.number:
+        if self.store_tables and (count == len(parts) or not before.number):
             self._merge_all(entry)
         elif count:
             merged = self._write(entry.number, *self._state(parts[-count:]), sum(part.rows for part in parts[-count:]))

@@ -206,6 +206,21 @@ def test_streamed_seller_dimension_equals_batch(spark, workdir):
     assert _sorted(ss.seller_dimension(spark, layout)) == _sorted(reports.seller_dimension_of(table))
 
 
+def test_a_merging_model_gives_the_result_of_a_full_run(spark, workdir):
+    from snapwright.plans.model import LatestEventModel, apply_model
+
+    model, layout, whole = LatestEventModel(), JobLayout(f"{workdir}/merged", "events"), JobLayout(f"{workdir}/whole", "events")
+    at = lambda day: dt.datetime(2024, 1, day)
+    rows = [(1, 5, at(2), "a", 1.0, None), (1, 6, at(2), "a", None, "p"), (2, 7, None, "b", 1.0, None), (None, 8, at(3), "b", 1.0, None),
+            (2, 1, at(1), "c", 2.0, "q"), (1, 9, at(1), "a", 1.0, None), (3, 2, None, None, None, None), (3, 2, None, None, None, "x")]
+    events = spark.createDataFrame(rows, "user_id long, event_id long, ts timestamp_ntz, event_type string, value double, props string")
+    want = apply_model(spark, model, events, whole, "2024-06-01")
+    for batch in (0, 1, 1, 2, 3, 3):  # a batch may come again
+        model.merge(spark, events.where(F.expr(f"event_id % 4 = {batch}")), layout, dt.date(2024, 6, 1), batch)
+    assert _sorted(spark.read.schema(want.schema).parquet(layout.table("trusted"))) == _sorted(want)
+    assert _sorted(spark.read.parquet(layout.table("user_activity"))) == _sorted(spark.read.parquet(whole.table("user_activity")))
+
+
 def test_arrival_lag_emits_every_hour_once(spark, workdir):
     log, table = _snapshot_log(spark, workdir)
     layout = JobLayout(os.path.join(workdir, "lake"), "lag")
