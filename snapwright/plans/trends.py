@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapwright.functions import line_value, normalize_status, parse_instant, snapshot_rank, utc_date
-from snapwright.functions.columns import duckdb_instant, duckdb_status
+from snapwright.functions import canonical_text, line_value, list_size, normalize_status, parse_instant, snapshot_rank, utc_date
+from snapwright.functions.columns import duckdb_canonical, duckdb_instant, duckdb_status
 from snapwright.operators import latest_per_key
 from snapwright.plans.marketplace import WINNERS_CTE_SQL, candidates, winners
 from snapwright.sources.tables import snapshot_log
@@ -122,6 +122,44 @@ def month_end_order_status(spark: SparkSession, folder: str) -> DataFrame:
     return filled.join(changes.select("month").distinct(), "month", "left_semi").select("month", "order_status", "orders", "gross_value")
 
 
+def month_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose state at a month's end turned out different from what had arrived when the month closed.
+
+    A snapshot counts from the month of its version, but is known only from the month of its arrival. Running
+    maxima over each order's months follow both states; only months at which one of them changes are kept, and
+    the months in between are filled in where the two differ.
+    """
+    version = parse_instant("updated_at")
+    value = F.aggregate("items", F.lit(0.0), lambda total, i: total + line_value(i["price"], i["quantity"]))
+    # The greatest of these is the winning snapshot.
+    state = F.struct(
+        version.alias("version"), list_size("shipments").alias("entries"), canonical_text().alias("content"),
+        normalize_status("order_status").alias("status"), F.coalesce(value, F.lit(0.0)).alias("value"),
+    )
+    dated = (
+        snapshot_log(spark, folder).where(F.col("order_id").isNotNull() & version.isNotNull())
+        .select("order_id", state.alias("state"), _month(version).alias("month"), _month(F.col("received_at")).alias("arrived"))
+    )
+    true = dated.groupBy("order_id", "month").agg(F.max("state").alias("true"))
+    known = dated.groupBy("order_id", F.greatest("month", "arrived").alias("month")).agg(F.max("state").alias("known"))
+    by_month = Window.partitionBy("order_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = true.join(known, ["order_id", "month"], "full").select(
+        "order_id", "month", F.lead("month").over(by_month).alias("next"), F.max("true").over(so_far).alias("true"), F.max("known").over(so_far).alias("known")
+    )
+    same = F.col("true.status").eqNullSafe(F.col("known.status")) & (F.abs(F.col("true.value") - F.col("known.value")) < 0.005)
+    restated = changes.where(F.col("known").isNull() | ~same).select(
+        "order_id", F.col("known").isNotNull().alias("known"), F.col("known.status").alias("known_status"), F.col("known.value").alias("known_value"),
+        F.col("true.status").alias("true_status"), F.col("true.value").alias("true_value"), "month", "next",
+    )
+    months = dated.select("month").distinct()
+    last = F.least(F.add_months("next", -1), months.select(F.max("month")).scalar())
+    ranges = restated.withColumn("last", last).where("month <= last")
+    filled = ranges.withColumn("month", F.explode(F.expr("sequence(month, last, INTERVAL 1 MONTH)"))).drop("next", "last")
+    columns = ["month", *(name for name in filled.columns if name != "month")]
+    return filled.join(months, "month", "left_semi").select(columns)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views).
 
@@ -153,3 +191,18 @@ ends AS (SELECT m, order_status, items, row_number() OVER (PARTITION BY m, order
 SELECT CAST(m AS DATE) AS month, {duckdb_status('order_status')} AS order_status, count(*) AS orders,
        sum(coalesce(list_sum(list_transform(items, lambda x: coalesce(x.price * x.quantity, 0.0))), 0.0)) AS gross_value
 FROM ends WHERE rn = 1 GROUP BY 1, 2"""
+
+MONTH_CLOSE_RESTATEMENTS_SQL = f"""WITH c AS (
+  SELECT order_id, {_V} AS v, timezone('UTC', received_at) AS r, coalesce(len(shipments), 0) AS n_ship, {duckdb_status('order_status')} AS status,
+         coalesce(list_sum(list_transform(items, lambda x: coalesce(x.price * x.quantity, 0.0))), 0.0) AS value,
+         {duckdb_canonical("order_id, customer_id, ordered_at, updated_at, payment_status, order_status, items, shipments")} AS canon
+  FROM order_snapshots WHERE order_id IS NOT NULL AND {_V} IS NOT NULL),
+months AS (SELECT DISTINCT date_trunc('month', v) AS m FROM c),
+t AS (SELECT * FROM (SELECT m, c.*, row_number() OVER (PARTITION BY m, order_id ORDER BY v DESC, n_ship DESC, canon DESC) AS rn
+      FROM months JOIN c ON v < m + INTERVAL 1 MONTH) WHERE rn = 1),
+k AS (SELECT * FROM (SELECT m, c.*, row_number() OVER (PARTITION BY m, order_id ORDER BY v DESC, n_ship DESC, canon DESC) AS rn
+      FROM months JOIN c ON v < m + INTERVAL 1 MONTH AND r < m + INTERVAL 1 MONTH) WHERE rn = 1)
+SELECT CAST(t.m AS DATE) AS month, t.order_id, k.order_id IS NOT NULL AS known, k.status AS known_status, k.value AS known_value,
+       t.status AS true_status, t.value AS true_value
+FROM t LEFT JOIN k ON k.m = t.m AND k.order_id = t.order_id
+WHERE k.order_id IS NULL OR k.status IS DISTINCT FROM t.status OR abs(k.value - t.value) >= 0.005"""
