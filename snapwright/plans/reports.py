@@ -193,6 +193,28 @@ def heavy_hitter_skus(spark: SparkSession, folder: str, share: float = 0.01) ->
     return units.where(F.col("sku").isNotNull() & (total > 0) & (F.col("units_est") >= F.lit(share) * total))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same current, non-cancelled order, and how much more often than chance has them together.
+
+    A basket is an order's distinct skus. Pairs are made inside each basket, so only the pairs that occur are shuffled, as
+    partial counts. ``lift`` compares the shared orders with what independent products would give.
+    """
+    baskets = winners(snapshot_log(spark, folder)).where(~is_cancelled()).select(
+        F.array_sort(F.array_distinct(F.filter(F.transform("items", lambda i: i["sku"]), lambda sku: sku.isNotNull()))).alias("skus")
+    ).where(F.size("skus") > 0)
+    counts = baskets.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count(F.lit(1)).alias("orders"))
+    later = F.expr("slice(skus, at + 2, size(skus))")
+    pairs = (
+        baskets.select("skus", F.posexplode("skus").alias("at", "sku_a")).select("sku_a", F.explode(later).alias("sku_b"))
+        .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("sku").alias(f"sku_{side}"), F.col("orders").alias(f"orders_{side}")), f"sku_{side}")
+    total = baskets.select(F.count(F.lit(1))).scalar()
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
 # ---------------------------------------------------------------------------
 # Snapshot history.
 
@@ -647,3 +669,12 @@ v AS (SELECT order_id, version, CAST(coalesce(len(items), 0) AS INTEGER) AS line
 SELECT order_id, version, lines, gross_value,
        gross_value - lag(gross_value) OVER (PARTITION BY order_id ORDER BY version) AS change
 FROM v"""
+
+BOUGHT_TOGETHER_SQL = f"""WITH {WINNERS_CTE_SQL},
+lines AS (SELECT order_id, unnest(items).sku AS sku FROM winners WHERE coalesce({duckdb_status('order_status')}, '') <> 'CANCELED'),
+baskets AS (SELECT DISTINCT order_id, sku FROM lines WHERE sku IS NOT NULL),
+counts AS (SELECT sku, count(*) AS n FROM baskets GROUP BY 1)
+SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders, any_value(ca.n) AS orders_a, any_value(cb.n) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM baskets) / (any_value(ca.n)::DOUBLE * any_value(cb.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku < b.sku
+JOIN counts ca ON ca.sku = a.sku JOIN counts cb ON cb.sku = b.sku GROUP BY 1, 2"""
