@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 #: Bound of what is broadcast for a block of queries.
 BLOCK_BYTES = 32 << 20
-_ROWS = 2048
+#: Candidates and queries whose scores are held at once: 32 MB for each slice.
+_ROWS, _QUERIES = 2048, 2048
 _SCORES = "query long, id long, score long"
 
 
@@ -68,18 +69,21 @@ def _search(block, k: int, slices: int, cutoffs) -> Callable[[Iterator[pa.Record
             for begin in range(0, batch.num_rows, _ROWS):
                 rows = batch.slice(begin, _ROWS)
                 ids, vectors = rows.column("id").to_numpy(), _matrix(rows.column("vector"), width)
-                shares = [_products(vectors[:, part], queries[:, part]) for part in parts]
-                scores, other = np.sum(shares, axis=0), ids[:, None] != query_ids[None, :]
-                if least is None:  # the k best by each slice
-                    keep = np.zeros(scores.shape, dtype=bool)
-                    for share in shares:
-                        share = np.where(other, share, np.iinfo(np.int64).min)
-                        top = np.argpartition(-share, min(k, len(ids)) - 1, axis=0)[:k]
-                        np.put_along_axis(keep, top, True, axis=0)
-                    keep &= other
-                else:
-                    keep = np.any([share * len(parts) >= least for share in shares], axis=0) & other & (scores >= least)
-                picked = [(np.full(len(own), query), ids[own], scores[own, query]) for query, own in _best(scores, ids, k, keep)]
+                picked = []
+                for first in range(0, len(queries), _QUERIES):
+                    some = slice(first, first + _QUERIES)
+                    shares = [_products(vectors[:, part], queries[some, part]) for part in parts]
+                    scores, other = np.sum(shares, axis=0), ids[:, None] != query_ids[None, some]
+                    if least is None:  # the k best by each slice
+                        keep = np.zeros(scores.shape, dtype=bool)
+                        for share in shares:
+                            share = np.where(other, share, np.iinfo(np.int64).min)
+                            top = np.argpartition(-share, min(k, len(ids)) - 1, axis=0)[:k]
+                            np.put_along_axis(keep, top, True, axis=0)
+                        keep &= other
+                    else:
+                        keep = np.any([share * len(parts) >= least[some] for share in shares], axis=0) & other & (scores >= least[some])
+                    picked += [(np.full(len(own), first + query), ids[own], scores[own, query]) for query, own in _best(scores, ids, k, keep)]
                 found = [np.concatenate([old, *new]) for old, new in zip(found, zip(*picked, strict=True), strict=True)] if picked else found
                 # Of all rows so far, this task needs k for each query.
                 order = np.lexsort((found[1], -found[2], found[0]))
