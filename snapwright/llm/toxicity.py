@@ -28,7 +28,6 @@ STEMS = (4, 5, 6, 7)
 MOST_INSULTS = 100_000
 #: An insult occurs in at least this share of toxic texts. Words that only a few copies of one text share are none.
 LEAST_SHARE = 0.015
-_REACH = 12
 
 OTHER, INSULT, WEAK_INSULT, HARM, WEAK_HARM, TARGET, NEGATION, REPORT = range(8)
 #: Listed words in English, German, French and Spanish.
@@ -128,10 +127,10 @@ def clause_weights(texts: list[str], model: Model) -> np.ndarray:
         first, last = words.first[own[word]], words.first[own[word] + 1]
         joined = lambda left: not _BREAK.search(text, words.end[left], words.start[left + 1])
         begin = word
-        while begin > first and word - begin < _REACH and begin - 1 > done and joined(begin - 1):
+        while begin > first and begin - 1 > done and joined(begin - 1):
             begin -= 1
         done = word
-        while done + 1 < last and done - word < _REACH and joined(done):
+        while done + 1 < last and joined(done):
             done += 1
         clause = range(begin, done + 1)
         symbols = [INSULT if strength[i] > 0 else _LISTED.get(int(words.hashes[i]), OTHER) for i in clause]

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from snapwright.llm import quality, toxicity
 from snapwright.llm.toxicity import GRAMMAR, HARM, INSULT, NEGATION, OTHER, REPORT, TARGET, clause_weight
+from snapwright.llm.words import words_of
 
 
 def weight(*symbols):
@@ -21,6 +23,13 @@ def test_grammar_weighs_clauses():
     assert all((state, symbol) in GRAMMAR for state, _, _ in GRAMMAR.values() for symbol in range(8))
 
 
+def test_reported_speech_reaches_to_the_end_of_its_clause():
+    insult = words_of(["scoundrel"]).hashes
+    model = toxicity.Model(insult, np.ones(1))
+    texts = ["he said " + "so " * gap + "scoundrel" for gap in (0, 10, 12, 5000)] + ["he said. " + "so " * 12 + "scoundrel"]
+    assert toxicity.clause_weights(texts, model).tolist() == [0.4] * 4 + [1.0]
+
+
 @pytest.mark.parametrize("score, label, least", [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, score, label, least):
     folder = f"{data_root}/sf0.1"
