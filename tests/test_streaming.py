@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from snapwright.plans import marketplace as m
 from snapwright.plans import reports
 from snapwright.plans.rebuild import read_published, rebuild
+from snapwright.session import use_required_conf
 from snapwright.sources import lake
 from snapwright.sources.landing import decoded_snapshots
 from snapwright.sources.lake import JobLayout
 from snapwright.sources.schema import RAW_SNAPSHOT
 from snapwright.streaming import ingest as ing
 from snapwright.streaming import snapshot_streams as ss
+from snapwright.streaming.sources import landing_stream
 from snapwright.streaming.tables import JobTables, parts_to_merge
 from tests.rows import item, shipment, snap
 
@@ -377,3 +379,24 @@ def test_a_rebuild_that_stops_between_two_writes_changes_nothing(spark, workdir)
         assert {name: _sorted(table) for name, table in read_published(spark, layout).items()} == before
     rebuild(spark, raw, layout, "2024-06-01")
     assert {name: _sorted(table) for name, table in read_published(spark, layout).items()} == before
+
+
+def test_a_batch_of_many_small_files_is_read_in_few_tasks(spark, workdir):
+    root, tasks = os.path.join(workdir, "many"), []
+    os.makedirs(root)
+    for i in range(600):
+        with open(f"{root}/{i}.json", "w") as fh:
+            fh.write("" if i % 100 == 0 else "[]")
+    layout = JobLayout(f"{workdir}/out", "orders")
+    copy = ing.LandedCopy(spark, layout, root)
+
+    def handler(files, batch_id):
+        tasks.append(files.rdd.getNumPartitions())
+        copy(files, batch_id)
+
+    use_required_conf(spark)
+    query = landing_stream(spark, root, 600).writeStream.foreachBatch(handler).option("checkpointLocation", layout.checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert len(tasks) == 1 and tasks[0] <= 8
+    landed = {row.file_name: row.payload for row in ing.read_landed(spark, layout).collect()}
+    assert landed == {f"{i}.json": "" if i % 100 == 0 else "[]" for i in range(600)}
