@@ -49,3 +49,10 @@ def test_reports_run_without_python_udfs(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = m.version_order(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<updated_at:string>" in plan
+
+
+def test_no_canonical_text_is_sorted_or_shuffled_with_every_snapshot(spark, sf001):
+    plan = _plan(m.orders_table(spark, sf001))
+    before_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
+    assert "WindowGroupLimit" in before_shuffle
+    assert "StructsToJson" in plan and "StructsToJson" not in before_shuffle
