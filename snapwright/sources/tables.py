@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapwright.session import limit_read_size
 from snapwright.sources.schema import RAW_SNAPSHOT
 
 
@@ -18,7 +19,7 @@ def table_path(folder: str, name: str) -> str:
 
 def snapshot_log(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded snapshots as received (``order_snapshots``), with the declared schema."""
-    return spark.read.schema(RAW_SNAPSHOT).parquet(table_path(folder, "order_snapshots"))
+    return limit_read_size(spark).read.schema(RAW_SNAPSHOT).parquet(table_path(folder, "order_snapshots"))
 
 
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
