@@ -3,7 +3,9 @@
 Every payload below is made up for the tests.
 """
 
+import bz2
 import datetime as dt
+import gzip
 import json
 import os
 import tempfile
@@ -400,3 +402,17 @@ def test_a_batch_of_many_small_files_is_read_in_few_tasks(spark, workdir):
     assert len(tasks) == 1 and tasks[0] <= 8
     landed = {row.file_name: row.payload for row in ing.read_landed(spark, layout).collect()}
     assert landed == {f"{i}.json": "" if i % 100 == 0 else "[]" for i in range(600)}
+
+
+def test_compressed_landing_files_are_unpacked(spark, tmp_path):
+    """The texts are made up for the test."""
+    land = tmp_path / "land"
+    land.mkdir()
+    (land / "a.json").write_bytes('{"cod_pedi": "é"}\r\n'.encode())
+    (land / "b.json.gz").write_bytes(gzip.compress(b'{"b": 1}\n') + gzip.compress(b'{"b": 2}'))
+    (land / "c.json.bz2").write_bytes(bz2.compress(b"[]"))
+    layout = JobLayout(str(tmp_path / "root"), "files")
+    landed = ing.keep_landed(spark, str(land), layout, files_per_trigger=10)
+    assert {row.file_name: row.payload for row in landed.collect()} == {
+        "a.json": '{"cod_pedi": "é"}\r\n', "b.json.gz": '{"b": 1}\n{"b": 2}', "c.json.bz2": "[]",
+    }
